@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans import kpis, quality, reports, warehouse
+from wardlake.plans import disease, kpis, quality, reports, warehouse
 from wardlake.plans.silver import clean_full, load_silver_full, load_silver_light
 from wardlake.session import run_dir
 from wardlake.sources.admissions import read_admissions
+from wardlake.sources.disease import read_disease_extract, read_payloads
 from wardlake.sources.files import table_path
 
 
@@ -237,3 +238,35 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_counts(raw_admissions(spark, tables_dir))
+
+
+# Disease statistics.
+
+
+def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_payloads(spark, table_path(tables_dir, "disease_payloads"))
+
+
+def disease_snapshot_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disease.disease_snapshot_flatten(payloads(spark, tables_dir))
+
+
+def disease_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disease.disease_history(payloads(spark, tables_dir))
+
+
+def disease_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disease.daily_new_cases(disease.disease_history(payloads(spark, tables_dir)))
+
+
+def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disease.fetch_health(payloads(spark, tables_dir))
+
+
+def country_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disease.country_mortality(read_disease_extract(spark, table_path(tables_dir, "disease_extract")))
+
+
+def disease_daily_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "disease_extract") + "/api_disease_data"
+    return disease.disease_daily_extract(spark, payloads(spark, tables_dir), out).table

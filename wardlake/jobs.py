@@ -1,16 +1,18 @@
 """One entry point per published query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder of Parquet tables named ``<table>.parquet`` (``admissions_raw``,
-``disease_payloads``, ``disease_extract``). Silver-based queries clean the whole raw export with the full
-profile on the way; jobs that write put their output in a fresh folder under ``spark.checkpoint.dir``.
+``disease_payloads``, ``disease_extract``). Silver-based queries read full-profile silver of the whole raw
+export, which is written once per session to a fresh folder under ``spark.checkpoint.dir`` and reused while
+the raw input is unchanged; jobs that write put their output in fresh folders there too.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans import disease, kpis, quality, reports, warehouse
-from wardlake.plans.silver import clean_full, load_silver_full, load_silver_light
+from wardlake.plans import disease, export, kpis, quality, reports, warehouse
+from wardlake.plans.silver import load_silver_full, load_silver_light
+from wardlake.plans.store import stored_silver
 from wardlake.session import run_dir
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.disease import read_disease_extract, read_payloads
@@ -22,8 +24,8 @@ def raw_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full-profile silver of the whole raw export, as a plan (nothing is written)."""
-    return clean_full(raw_admissions(spark, tables_dir))
+    """Full-profile silver of the whole raw export, stored once per session and input version."""
+    return stored_silver(spark, table_path(tables_dir, "admissions_raw"))
 
 
 # Loads that write and read back.
@@ -37,6 +39,13 @@ def silver_light_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_silver_light(spark, raw_admissions(spark, tables_dir), out).table
 
 
+def cleaned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load silver once, then export it as CSV and Parquet and count both copies read back."""
+    root = run_dir(spark, "cleaned_export")
+    loaded = load_silver_full(spark, raw_admissions(spark, tables_dir), root + "/healthcare_cleaned").table
+    return export.export_cleaned(spark, loaded, root).counts
+
+
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.preview_rows(silver_full_load(spark, tables_dir))
 

@@ -14,6 +14,8 @@ from wardlake.plans import disease, export, kpis, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import stored_silver
 from wardlake.session import run_dir
+from wardlake.streaming import admissions as stream_admissions
+from wardlake.streaming import disease as stream_disease
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.disease import read_disease_extract, read_payloads
 from wardlake.sources.files import table_path
@@ -279,3 +281,35 @@ def country_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def disease_daily_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "disease_extract") + "/api_disease_data"
     return disease.disease_daily_extract(spark, payloads(spark, tables_dir), out).table
+
+
+# Streams: each call processes everything landed so far from a fresh checkpoint.
+def admissions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "admissions_stream")
+    return stream_admissions.ingest_admissions(
+        spark, table_path(tables_dir, "admissions_raw"), root + "/silver", root + "/checkpoint"
+    )
+
+
+def admissions_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "admissions_daily_counts")
+    stream_admissions.ingest_admissions(
+        spark, table_path(tables_dir, "admissions_raw"), root + "/silver", root + "/ingest-checkpoint"
+    )
+    return stream_admissions.daily_counts(
+        spark, root + "/silver", root + "/daily_counts", root + "/counts-checkpoint"
+    )
+
+
+def disease_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "disease_latest")
+    return stream_disease.latest_counts(
+        spark, table_path(tables_dir, "disease_payloads"), root + "/latest", root + "/checkpoint"
+    )
+
+
+def fetch_status_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_dir(spark, "fetch_status_windows")
+    return stream_disease.status_windows(
+        spark, table_path(tables_dir, "disease_payloads"), root + "/windows", root + "/checkpoint"
+    )

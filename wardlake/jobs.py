@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans import disease, export, kpis, quality, reports, warehouse
+from wardlake.plans import disease, export, kpis, models, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import stored_silver
 from wardlake.session import run_dir
@@ -313,3 +313,12 @@ def fetch_status_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_disease.status_windows(
         spark, table_path(tables_dir, "disease_payloads"), root + "/windows", root + "/checkpoint"
     )
+
+
+# Models.
+def stay_length_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.stay_length_model(silver(spark, tables_dir))
+
+
+def admissions_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.admissions_forecast(silver(spark, tables_dir))

@@ -8,8 +8,10 @@ input files and a hash of their paths, sizes and modification times, computed fr
 
 from __future__ import annotations
 
+import logging
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from wardlake.session import run_dir
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.files import read_table
 
+log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _stored: dict[tuple, str] = {}
 
@@ -38,8 +41,12 @@ def stored_silver(spark: SparkSession, raw_path: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, raw_path, input_signature(spark, raw_path))
     with _lock:
         path = _stored.get(key)
-        if path is None:
-            path = run_dir(spark, "silver") + "/healthcare_cleaned"
-            load_silver_full(spark, read_admissions(spark, raw_path), path)
-            _stored[key] = path
+        if path is not None:
+            try:
+                return read_table(spark, path, SILVER)
+            except AnalysisException:
+                log.info("stored silver at %s is gone; rebuilding it", path)
+        path = run_dir(spark, "silver") + "/healthcare_cleaned"
+        load_silver_full(spark, read_admissions(spark, raw_path), path)
+        _stored[key] = path
     return read_table(spark, path, SILVER)

@@ -130,3 +130,21 @@ def test_bad_column_names_warn_once_each(spark, scratch, caplog):
         write_table(df, scratch + "/t")
     warned = [r for r in caplog.records if "contains the character" in r.getMessage()]
     assert len(warned) == 3
+
+
+def test_csv_export_with_original_headers_reads_into_the_raw_schema(spark, scratch):
+    from wardlake.operators.cleaning import underscore_columns
+    from wardlake.schemas import RAW_ADMISSIONS
+    from wardlake.sources.admissions import read_admissions
+    from wardlake.sources.files import write_csv
+
+    headers = ["Name", "Age", "Gender", "Blood Type", "Medical Condition", "Date of Admission", "Doctor",
+               "Hospital", "Insurance Provider", "Billing Amount", "Room Number", "Admission Type",
+               "Discharge Date", "Medication", "Test Results"]
+    rows = [raw_row(name=' Ana "Bo", Lind ', billing_amount=12.5), raw_row(name=None, room_number=None)]
+    exported = raw_frame(spark, rows).toDF(*headers)
+    assert underscore_columns(exported).columns[3] == "Blood_Type"
+    write_csv(exported, scratch + "/export")
+    back = read_admissions(spark, scratch + "/export", fmt="csv")
+    assert back.schema == RAW_ADMISSIONS
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)

@@ -46,3 +46,9 @@ def iso_calendar_date(col: Column | str) -> Column:
 def month_start(col: Column | str) -> Column:
     """First day of the calendar month of a date."""
     return F.trunc(_c(col), "month")
+
+
+def date_parts(col: Column | str) -> list[Column]:
+    """Calendar ``year``, ``month`` (1-12) and ``day`` of month of a date, as named columns."""
+    c = _c(col)
+    return [F.year(c).alias("year"), F.month(c).alias("month"), F.dayofmonth(c).alias("day")]

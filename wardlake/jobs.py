@@ -251,6 +251,22 @@ def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_counts(raw_admissions(spark, tables_dir))
 
 
+def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_count(raw_admissions(spark, tables_dir))
+
+
+def detect_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_format_hits(raw_admissions(spark, tables_dir))
+
+
+def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run a silver load and report its row counts per stage, with the disease extract's size."""
+    out = run_dir(spark, "stage_counts") + "/healthcare_cleaned"
+    load = load_silver_full(spark, raw_admissions(spark, tables_dir), out)
+    extract = read_disease_extract(spark, table_path(tables_dir, "disease_extract"))
+    return quality.stage_row_counts(spark, load, extract)
+
+
 # Disease statistics.
 
 
@@ -283,6 +299,13 @@ def disease_daily_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disease.disease_daily_extract(spark, payloads(spark, tables_dir), out).table
 
 
+def validate_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the latest daily extract, then count its records as the validation step does."""
+    out = run_dir(spark, "disease_extract") + "/api_disease_data"
+    disease.disease_daily_extract(spark, payloads(spark, tables_dir), out)
+    return disease.validate_extract(spark, out)
+
+
 # Streams: each call processes everything landed so far from a fresh checkpoint.
 def admissions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "admissions_stream")

@@ -17,6 +17,11 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
+def underscore_columns(df: DataFrame) -> DataFrame:
+    """Replace each space in every column name with ``_``, keeping case (``Blood Type`` -> ``Blood_Type``)."""
+    return df.toDF(*[c.replace(" ", "_") for c in df.columns])
+
+
 def normalize_names(df: DataFrame, cols: Iterable[str], trim: bool = True) -> DataFrame:
     """Trim (optionally) and title-case the given name columns; see :func:`title_name`."""
     return df.withColumns({c: title_name(c, trim=trim) for c in cols})

@@ -21,12 +21,15 @@ _SILVER_BASED = (
     "disease_trends", "bed_census", "bed_census_peak", "doctor_patient_ratio", "treatment_outcomes",
     "data_freshness", "hospital_scorecard", "monthly_hospital_kpis", "condition_cost_by_insurer",
     "los_histogram", "age_gender_mix", "seasonal_condition_share", "approx_stay_quantiles",
-    "patient_linkage", "admissions_stream_daily_counts",
+    "patient_linkage", "admissions_stream_daily_counts", "stage_row_counts",
+)
+_SNAPSHOT_BASED = (
+    "disease_history_merge", "disease_daily_new_cases", "disease_stream_latest", "disease_daily_extract",
+    "validate_extract",
 )
-_SNAPSHOT_BASED = ("disease_history_merge", "disease_daily_new_cases", "disease_stream_latest", "disease_daily_extract")
 _STANDALONE = (
     "null_profile", "rejection_counts", "silver_light_load", "disease_snapshot_flatten", "fetch_health",
-    "country_mortality", "fetch_status_windows",
+    "country_mortality", "fetch_status_windows", "duplicate_count", "detect_date_format",
 )
 # Queries that return silver itself, under another name.
 _ALIASES = {"admissions_stream_ingest": "silver_full_load"}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import date_parts
 from wardlake.plans.reports import vw_early_warning, vw_epidemic_tracking
 
 ADMISSION_COLUMNS = (
@@ -88,12 +89,7 @@ def dim_insurance(silver: DataFrame) -> DataFrame:
 def dim_date(silver: DataFrame) -> DataFrame:
     """Each observed admission date with its year, month and day of month; gaps are not filled."""
     dates = silver.select(F.col("admission_date").alias("full_date")).distinct()
-    return dates.select(
-        "full_date",
-        F.year("full_date").alias("year"),
-        F.month("full_date").alias("month"),
-        F.dayofmonth("full_date").alias("day"),
-    )
+    return dates.select("full_date", *date_parts("full_date"))
 
 
 def fact_one_per_admission(silver: DataFrame) -> DataFrame:

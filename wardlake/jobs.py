@@ -42,14 +42,13 @@ def silver_light_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load silver once, then export it as CSV and Parquet and count both copies read back."""
+    """Export stored silver as CSV and Parquet and count both copies read back."""
     root = run_dir(spark, "cleaned_export")
-    loaded = load_silver_full(spark, raw_admissions(spark, tables_dir), root + "/healthcare_cleaned").table
-    return export.export_cleaned(spark, loaded, root).counts
+    return export.export_cleaned(spark, silver(spark, tables_dir), root).counts
 
 
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.preview_rows(silver_full_load(spark, tables_dir))
+    return quality.preview_rows(silver(spark, tables_dir))
 
 
 # Views and the star schema.
@@ -110,9 +109,8 @@ def fact_one_per_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write silver once, publish the views over the written table and count each view's rows."""
-    loaded = silver_full_load(spark, tables_dir)
-    names = warehouse.register_views(spark, loaded)
+    """Publish the views over the stored silver table and count each view's rows."""
+    names = warehouse.register_views(spark, silver(spark, tables_dir))
     return warehouse.view_row_counts(spark, names)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
+from wardlake.operators.joins import broadcast_if_small
 from wardlake.operators.quantiles import exact_quantiles
 
 
@@ -57,8 +58,8 @@ def predict_stay(
     min_support: int = 30,
 ) -> DataFrame:
     """``rows`` with ``predicted_stay``: the median of the most specific cell with ``min_support`` training
-    rows. Model tables hold one row per cell (bounded by the attribute values, not the data volume), so the
-    joins do not multiply rows and adaptive execution can broadcast them."""
+    rows. Model tables hold one row per cell (their size follows the attribute values, not the data volume),
+    so the joins never multiply rows; each table is broadcast after a row-count check, else shuffle-joined."""
     out = stay_features(rows).withColumn("_all", F.lit(0))
     picks = []
     for i, (keys, table) in enumerate(zip(levels, model)):
@@ -66,7 +67,7 @@ def predict_stay(
         t = table.where(F.col("n") >= (min_support if keys else 1)).select(
             *group, F.col("median").alias(f"_m{i}")
         )
-        out = out.join(t, group, "left")
+        out = out.join(broadcast_if_small(t), group, "left")
         picks.append(F.col(f"_m{i}"))
     out = out.withColumn("predicted_stay", F.coalesce(*picks).cast("double"))
     return out.drop(*[f"_m{i}" for i in range(len(picks))], "_all", "f_condition", "f_type", "f_age")

@@ -52,3 +52,12 @@ def date_parts(col: Column | str) -> list[Column]:
     """Calendar ``year``, ``month`` (1-12) and ``day`` of month of a date, as named columns."""
     c = _c(col)
     return [F.year(c).alias("year"), F.month(c).alias("month"), F.dayofmonth(c).alias("day")]
+
+
+def hour_start(col: Column | str) -> Column:
+    """A timestamp without time zone truncated to its hour, built from its own fields so that the session time
+    zone plays no part."""
+    c = _c(col)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0).cast("decimal(8,6)")
+    )

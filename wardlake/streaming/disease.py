@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from wardlake.operators.latest import latest_per_key
 from wardlake.plans.disease import explode_countries, usable_landings
+from wardlake.functions.dates import hour_start
 from wardlake.schemas import DISEASE_COUNTS, DISEASE_PAYLOADS
 from wardlake.sources.files import read_table
 from wardlake.streaming.common import overwrite_each_batch, read_parquet_stream, run_available
@@ -60,10 +61,9 @@ def status_windows(
     """Landings per hour of fetch time and HTTP status. Every landing counts in its own hour, also when it
     lands late; the state holds one counter per hour and status."""
     landed = read_parquet_stream(spark, source, DISEASE_PAYLOADS, max_files_per_trigger)
-    counts = landed.groupBy(
-        F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz").alias("window_start"),
-        "http_status",
-    ).agg(F.count(F.lit(1)).alias("landings"))
+    counts = landed.groupBy(hour_start("fetched_at").alias("window_start"), "http_status").agg(
+        F.count(F.lit(1)).alias("landings")
+    )
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(overwrite_each_batch(windows_path))

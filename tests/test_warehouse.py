@@ -51,3 +51,17 @@ def test_export_round_trip_keeps_text_and_nulls(spark, scratch):
     assert sorted((r.format, r.row_count) for r in out.counts.collect()) == [("csv", 3), ("parquet", 3)]
     assert_rows_match(out.csv.collect(), silver.collect())
     assert_rows_match(out.parquet.collect(), silver.collect())
+
+
+def test_billing_outliers_against_brute_force(spark):
+    from wardlake.plans.quality import billing_outliers
+
+    # Made-up bills: a refund, a missing bill and one bill a hundred times the usual.
+    bills = [100.0, 110.0, 90.0, 105.0, -40.0, None, 10500.0, 95.0]
+    raw = raw_frame(spark, [raw_row(name=f"P{i}", billing_amount=b) for i, b in enumerate(bills)]
+                    + [raw_row(name="Q", hospital=None, billing_amount=99999.0)])
+    row = billing_outliers(clean_full(raw)).collect()
+    assert len(row) == 1
+    r = row[0]
+    assert (r.admissions, r.missing_bills, r.refunds, r.refund_amount) == (8, 1, 1, -40.0)
+    assert (r.extreme_bills, r.extreme_amount) == (1, 10500.0)

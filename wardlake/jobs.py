@@ -249,6 +249,10 @@ def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.rejection_counts(raw_admissions(spark, tables_dir))
 
 
+def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.billing_outliers(silver(spark, tables_dir))
+
+
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_count(raw_admissions(spark, tables_dir))
 

@@ -114,3 +114,33 @@ def test_approx_quantiles_within_rank_tolerance(spark):
             positions = [i + 1 for i, v in enumerate(vals) if v == value]
             assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= 0.01 * n
     assert got["z"].n == 0 and got["z"].p50 is None
+
+
+def test_readmissions_match_pairwise_check(spark):
+    from tests.rows import raw_frame, raw_row
+    from wardlake.plans.kpis import readmissions
+    from wardlake.plans.silver import clean_full
+
+    # Made-up stays of a few patients, with same-day stays, equal admission days and look-alike patients.
+    stays = [
+        ("Ana", "A+", 40, "2024-01-01", "2024-01-05", "North"),
+        ("Ana", "A+", 40, "2024-01-20", "2024-01-22", "South"),   # 15 days after a discharge
+        ("Ana", "A+", 40, "2024-03-01", "2024-03-03", "North"),   # 8 days after the 02-22 discharge: yes
+        ("Ana", "A+", 40, "2024-03-01", "2024-03-01", "North"),   # same: yes (its same-day twin does not count)
+        ("Ana", "A+", 40, "2024-03-02", "2024-03-04", "North"),   # a day after a same-day stay: yes
+        ("Ana", "B+", 40, "2024-01-21", "2024-01-23", "South"),   # other blood type: another patient
+        ("Ana", "A+", 70, "2024-01-25", "2024-01-26", "South"),   # other birth year: another patient
+        ("Ana", "A+", 40, "2024-02-21", "2024-02-22", "South"),   # exactly 30 days after 01-22: yes
+    ]
+    raw = raw_frame(spark, [raw_row(name=n, blood_type=b, age=a, date_of_admission=s, discharge_date=e,
+                                    hospital=h, room_number=i) for i, (n, b, a, s, e, h) in enumerate(stays)])
+    got = {r.hospital_name: (r.admissions, r.readmissions) for r in readmissions(clean_full(raw)).collect()}
+    d = [(b, 2024 - a, dt.date.fromisoformat(s), dt.date.fromisoformat(e), h) for _, b, a, s, e, h in stays]
+    want = collections.Counter()
+    for b, y, s, e, h in d:
+        hit = any(b2 == b and abs(y2 - y) <= 1 and s2 < s and e2 <= s and (s - e2).days <= 30
+                  for b2, y2, s2, e2, _ in d)
+        want[(h, "n")] += 1
+        want[(h, "r")] += int(hit)
+    assert got == {h: (want[(h, "n")], want[(h, "r")]) for h in ("North", "South")}
+    assert got == {"North": (4, 3), "South": (4, 2)}

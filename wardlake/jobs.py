@@ -240,6 +240,10 @@ def patient_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.patient_linkage(silver(spark, tables_dir))
 
 
+def readmissions_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.readmissions(silver(spark, tables_dir), within_days=30)
+
+
 # Data quality.
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_profile(raw_admissions(spark, tables_dir))

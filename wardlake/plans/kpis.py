@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
-from wardlake.operators.linkage import link_patients
+from wardlake.operators.linkage import PATIENT_KEYS, link_patients, with_patient
 from wardlake.operators.occupancy import nightly_occupancy, peak_occupancy
 from wardlake.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -284,3 +284,30 @@ def patient_linkage(silver: DataFrame, tolerance: int = 1) -> DataFrame:
     return link_patients(silver, tolerance).select(
         "patient_name", "gender", "blood_type", "first_birth_year", "last_birth_year", "admissions"
     )
+
+
+def readmissions(silver: DataFrame, within_days: int = 30, tolerance: int = 1) -> DataFrame:
+    """Readmissions per named hospital: an admission is a readmission when the same linked patient (see
+    :func:`patient_linkage`) was admitted on an earlier day and discharged at most ``within_days`` days before
+    this admission (on or before its day).
+
+    Each admission emits the days on which a new admission would count as its readmission, collapsed to
+    distinct (patient, day) map-side, and admissions are matched on (patient, admission day). Work per key is
+    bounded by a patient's days, never by pairs of a patient's admissions.
+    """
+    linked = with_patient(silver, tolerance)
+    patient = [*PATIENT_KEYS, "first_birth_year"]
+    first_day = F.greatest(F.col("discharge_date"), F.date_add("admission_date", 1))
+    windows = linked.select(
+        *patient,
+        F.explode(F.sequence(first_day, F.date_add("discharge_date", within_days))).alias("admission_date"),
+    ).distinct().withColumn("_readmitted", F.lit(True))
+    # The window table grows with the data and its size estimate ignores the expansion: never broadcast it.
+    flagged = linked.where(F.col("hospital_name").isNotNull()).join(
+        windows.hint("shuffle_merge"), [*patient, "admission_date"], "left"
+    )
+    agg = flagged.groupBy("hospital_name").agg(
+        total_admissions_col().alias("admissions"),
+        F.count_if(F.col("_readmitted")).alias("readmissions"),
+    )
+    return agg.withColumn("readmission_rate", F.col("readmissions") / F.col("admissions"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans import disease, export, kpis, models, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
-from wardlake.plans.store import stored_silver
+from wardlake.plans.store import remember, stored_silver, stored_silver_load
 from wardlake.session import run_dir
 from wardlake.streaming import admissions as stream_admissions
 from wardlake.streaming import disease as stream_disease
@@ -32,8 +32,12 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Loads that write and read back.
 def silver_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, write and read back silver; the written table then serves the session's reports."""
+    raw_path = table_path(tables_dir, "admissions_raw")
     out = run_dir(spark, "silver_full") + "/healthcare_cleaned"
-    return load_silver_full(spark, raw_admissions(spark, tables_dir), out).table
+    load = load_silver_full(spark, read_admissions(spark, raw_path), out)
+    remember(spark, raw_path, load)
+    return load.table
 
 
 def silver_light_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,9 +270,8 @@ def detect_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a silver load and report its row counts per stage, with the disease extract's size."""
-    out = run_dir(spark, "stage_counts") + "/healthcare_cleaned"
-    load = load_silver_full(spark, raw_admissions(spark, tables_dir), out)
+    """Row counts per stage of the load that wrote the stored silver, with the disease extract's size."""
+    load = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
     extract = read_disease_extract(spark, table_path(tables_dir, "disease_extract"))
     return quality.stage_row_counts(spark, load, extract)
 

@@ -8,6 +8,7 @@ input files and a hash of their paths, sizes and modification times, computed fr
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import threading
 
@@ -15,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.plans.silver import load_silver_full
+from wardlake.plans.silver import SilverLoad, load_silver_full
 from wardlake.schemas import SILVER
 from wardlake.session import run_dir
 from wardlake.sources.admissions import read_admissions
@@ -23,7 +24,7 @@ from wardlake.sources.files import read_table
 
 log = logging.getLogger(__name__)
 _lock = threading.Lock()
-_stored: dict[tuple, str] = {}
+_stored: dict[tuple, SilverLoad] = {}
 
 
 def input_signature(spark: SparkSession, path: str) -> tuple:
@@ -36,17 +37,30 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
     return (row["n"], str(row["h"]))
 
 
-def stored_silver(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Silver of the raw export at ``raw_path``, written on first use in this session and read back after."""
+def stored_silver_load(spark: SparkSession, raw_path: str) -> SilverLoad:
+    """The load that produced the stored silver of the raw export at ``raw_path`` (run on first use in this
+    session, or again when the raw files changed or the stored folder is gone), with its row counts."""
     key = (spark.sparkContext.applicationId, raw_path, input_signature(spark, raw_path))
     with _lock:
-        path = _stored.get(key)
-        if path is not None:
+        load = _stored.get(key)
+        if load is not None:
             try:
-                return read_table(spark, path, SILVER)
+                return dataclasses.replace(load, table=read_table(spark, load.path, SILVER))
             except AnalysisException:
-                log.info("stored silver at %s is gone; rebuilding it", path)
+                log.info("stored silver at %s is gone; rebuilding it", load.path)
         path = run_dir(spark, "silver") + "/healthcare_cleaned"
-        load_silver_full(spark, read_admissions(spark, raw_path), path)
-        _stored[key] = path
-    return read_table(spark, path, SILVER)
+        load = load_silver_full(spark, read_admissions(spark, raw_path), path)
+        _stored[key] = load
+        return load
+
+
+def remember(spark: SparkSession, raw_path: str, load: SilverLoad) -> None:
+    """Use the table a full silver load of ``raw_path`` just wrote as this session's stored silver."""
+    key = (spark.sparkContext.applicationId, raw_path, input_signature(spark, raw_path))
+    with _lock:
+        _stored[key] = load
+
+
+def stored_silver(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Silver of the raw export at ``raw_path``, written on first use in this session and read back after."""
+    return stored_silver_load(spark, raw_path).table

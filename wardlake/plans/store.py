@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardlake.plans.silver import SilverLoad, load_silver_full
 from wardlake.schemas import SILVER
-from wardlake.session import run_dir
+from wardlake.session import application_id, run_dir
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.files import read_table
 
@@ -40,7 +40,7 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
 def stored_silver_load(spark: SparkSession, raw_path: str) -> SilverLoad:
     """The load that produced the stored silver of the raw export at ``raw_path`` (run on first use in this
     session, or again when the raw files changed or the stored folder is gone), with its row counts."""
-    key = (spark.sparkContext.applicationId, raw_path, input_signature(spark, raw_path))
+    key = (application_id(spark), raw_path, input_signature(spark, raw_path))
     with _lock:
         load = _stored.get(key)
         if load is not None:
@@ -56,7 +56,7 @@ def stored_silver_load(spark: SparkSession, raw_path: str) -> SilverLoad:
 
 def remember(spark: SparkSession, raw_path: str, load: SilverLoad) -> None:
     """Use the table a full silver load of ``raw_path`` just wrote as this session's stored silver."""
-    key = (spark.sparkContext.applicationId, raw_path, input_signature(spark, raw_path))
+    key = (application_id(spark), raw_path, input_signature(spark, raw_path))
     with _lock:
         _stored[key] = load
 

@@ -1,7 +1,9 @@
 """Run one query from the command line, for example with spark-submit:
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m wardlake early_warning_ranked /data/landing \\
-        --output /data/reports/early_warning --format parquet
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files wardlake.zip wardlake/__main__.py \\
+        early_warning_ranked /data/landing --output /data/reports/early_warning --format parquet
+
+or ``python -m wardlake ...`` where PySpark is installed.
 
 Without ``--output`` the first rows are printed. ``--list`` prints the available queries.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlake.plans import disease, export, kpis, models, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import remember, stored_silver, stored_silver_load
-from wardlake.session import run_dir
+from wardlake.session import application_id, run_dir
 from wardlake.streaming import admissions as stream_admissions
 from wardlake.streaming import disease as stream_disease
 from wardlake.sources.admissions import read_admissions
@@ -315,22 +315,27 @@ def validate_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disease.validate_extract(spark, out)
 
 
-# Streams: each call processes everything landed so far from a fresh checkpoint.
+# Streams. The admissions ingest keeps one sink and checkpoint per session and raw input: a later call resumes
+# it (processing only what landed since), and the daily counts read its committed silver.
+_ingests: dict[tuple, str] = {}
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
+    raw_path = table_path(tables_dir, "admissions_raw")
+    key = (application_id(spark), raw_path)
+    root = _ingests.setdefault(key, run_dir(spark, "admissions_stream"))
+    table = stream_admissions.ingest_admissions(spark, raw_path, root + "/silver", root + "/checkpoint")
+    return root, table
+
+
 def admissions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "admissions_stream")
-    return stream_admissions.ingest_admissions(
-        spark, table_path(tables_dir, "admissions_raw"), root + "/silver", root + "/checkpoint"
-    )
+    return _ingest(spark, tables_dir)[1]
 
 
 def admissions_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = run_dir(spark, "admissions_daily_counts")
-    stream_admissions.ingest_admissions(
-        spark, table_path(tables_dir, "admissions_raw"), root + "/silver", root + "/ingest-checkpoint"
-    )
-    return stream_admissions.daily_counts(
-        spark, root + "/silver", root + "/daily_counts", root + "/counts-checkpoint"
-    )
+    root, _ = _ingest(spark, tables_dir)
+    counts = run_dir(spark, "admissions_daily_counts")
+    return stream_admissions.daily_counts(spark, root + "/silver", counts + "/daily_counts", counts + "/checkpoint")
 
 
 def disease_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

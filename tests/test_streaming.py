@@ -88,3 +88,28 @@ def test_latest_counts_ignore_late_older_landings(spark, scratch):
         (9, 200, 1), (9, 500, 1), (10, 200, 1)]
     flat = disease_snapshot_flatten(_payload_rows(spark, first + late))
     assert flat.where(F.col("country") == "Borl").first().cases == 7
+
+
+def test_history_upserts_survive_restarts_and_late_landings(spark, scratch):
+    from wardlake.plans.disease import disease_history
+    from wardlake.streaming.disease import history_upserts
+
+    t = dt.datetime
+    # Made-up API responses: a late landing of an older fetch, and a repeated landing.
+    batches = [
+        [(1, t(2024, 3, 2, 10), t(2024, 3, 2, 10, 1), "api_v3", 200, '[{"country": "A", "cases": 20}]')],
+        [(2, t(2024, 3, 2, 8), t(2024, 3, 4, 0), "api_v3", 200, '[{"country": "A", "cases": 18}]'),
+         (3, t(2024, 3, 3, 9), t(2024, 3, 3, 9, 1), "api_v3", 200, '[{"country": "A", "cases": 25}]')],
+        [(4, t(2024, 3, 3, 9), t(2024, 3, 5, 0), "api_v3_mirror", 200, '[{"country": "A", "cases": 26}]')],
+    ]
+    src, out, ckpt = scratch + "/landed", scratch + "/history", scratch + "/ckpt"
+    for rows in batches:
+        _payload_rows(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        got = history_upserts(spark, src, out, ckpt)
+    every = [r for b in batches for r in b]
+    want = disease_history(_payload_rows(spark, every))
+    cols = ["country", "snapshot_date", "fetched_at", "cases"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    assert sorted((r.snapshot_date.day, r.cases) for r in got.collect()) == [(2, 20), (3, 26)]
+    again = history_upserts(spark, src, scratch + "/history2", scratch + "/ckpt2", max_files_per_trigger=1)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))

@@ -288,7 +288,12 @@ def disease_snapshot_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def disease_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return disease.disease_history(payloads(spark, tables_dir))
+    """Upsert every landing into a fresh history table and return it."""
+    root = run_dir(spark, "disease_history")
+    history = stream_disease.history_upserts(
+        spark, table_path(tables_dir, "disease_payloads"), root + "/history", root + "/checkpoint"
+    )
+    return history.select(*disease.HISTORY_COLUMNS)
 
 
 def disease_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

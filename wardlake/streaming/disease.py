@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardlake.operators.latest import latest_per_key
-from wardlake.plans.disease import explode_countries, usable_landings
+from wardlake.plans.disease import (
+    explode_countries,
+    history_candidates,
+    merge_history,
+    usable_landings,
+)
 from wardlake.functions.dates import hour_start
 from wardlake.schemas import DISEASE_COUNTS, DISEASE_PAYLOADS
 from wardlake.sources.files import read_table
@@ -71,3 +76,39 @@ def status_windows(
     )
     run_available(writer)
     return read_table(spark, windows_path, STATUS_WINDOWS)
+
+
+HISTORY = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("landing_id", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+    + [T.StructField(c, T.LongType()) for c in DISEASE_COUNTS]
+)
+
+
+def history_upserts(
+    spark: SparkSession,
+    source: str,
+    history_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Maintain the per-country daily history table at ``history_path`` from the landings under ``source``.
+
+    Each (country, snapshot_date) keeps the version fetched last (ties by larger landing id, then position),
+    so a late landing replaces a row only when it was fetched later. The state holds one row per country and
+    day; each batch rewrites the table from it, and a restart resumes from the checkpoint, so reruns and
+    restarts give the same table. Returns the history with its precedence columns."""
+    landed = read_parquet_stream(spark, source, DISEASE_PAYLOADS, max_files_per_trigger)
+    merged = merge_history(history_candidates(explode_countries(usable_landings(landed))))
+    writer = (
+        merged.writeStream.outputMode("complete")
+        .foreachBatch(overwrite_each_batch(history_path))
+        .option("checkpointLocation", checkpoint)
+    )
+    run_available(writer)
+    return read_table(spark, history_path, HISTORY)

@@ -88,3 +88,12 @@ def test_cleaning_does_not_depend_on_partitioning(spark, seed):
     one = clean_full(raw.coalesce(1)).collect()
     many = clean_full(raw.repartition(7)).collect()
     assert_rows_match(many, one)
+
+
+def test_reports_read_only_the_columns_they_use(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    plan = _plan(jobs.vw_early_warning(spark, tables))
+    read = plan.split("ReadSchema: ")[1].splitlines()[0]
+    assert read == "struct<medical_condition:string,billing_amount:double,length_of_stay:int>"
+    plan = _plan(jobs.kpi_unique_patients(spark, tables))
+    assert "ReadSchema: struct<patient_name:string>" in plan

@@ -1,8 +1,8 @@
 """Dashboard measures and KPI breakdowns over silver.
 
 Each measure is an aggregate column, so it can be computed overall or under any grouping (``by``). Shares
-divide a group's count by a total taken with a window over the already aggregated groups, so the silver
-table is scanned once.
+divide a group's count by a total taken over the already aggregated groups: a scalar subquery for the overall
+total, a window partitioned by the grouping for totals within a group.
 """
 
 from __future__ import annotations
@@ -87,9 +87,13 @@ def executive_overview(silver: DataFrame) -> DataFrame:
 
 
 def _with_share(counts: DataFrame, count_col: str, share_col: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``count / total`` where the total runs over the aggregated groups (within ``within``)."""
-    total = F.sum(count_col).over(Window.partitionBy(*within))
-    return counts.withColumn(share_col, F.col(count_col) / total)
+    """Add ``count / total`` over the aggregated groups. The overall total is a scalar subquery (a global
+    aggregate of per-task partial sums); a total ``within`` keys is a window partitioned by those keys."""
+    if within:
+        total = F.sum(count_col).over(Window.partitionBy(*within))
+    else:
+        total = counts.agg(F.sum(count_col)).scalar()
+    return counts.withColumn(share_col, F.col(count_col).cast("double") / total)
 
 
 def admissions_trend(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:

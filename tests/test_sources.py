@@ -44,3 +44,13 @@ def test_no_warning_for_clean_names(spark, scratch, caplog):
     with caplog.at_level(logging.WARNING):
         write_table(spark.range(2), scratch + "/r")
     assert not [r for r in caplog.records if "contains the character" in r.getMessage()]
+
+
+def test_preview_whole_rows_of_a_light_load(spark, scratch):
+    from wardlake.plans.quality import preview_rows
+    from wardlake.plans.silver import load_silver_light
+
+    raw = raw_frame(spark, [raw_row(name=f"p{i}") for i in range(7)])
+    table = load_silver_light(spark, raw, scratch + "/light").table
+    rows = preview_rows(table, 5, cols=None).collect()
+    assert len(rows) == 5 and len(rows[0]) == len(table.columns)

@@ -41,3 +41,20 @@ def test_forecast_beats_same_month_last_year_on_held_out_year(spark):
     assert big and err_model < err_naive
     months = sorted({m for (_, m) in forecast})
     assert months[0] == dt.date(2024, 1, 1) and len(months) == 12
+
+
+def test_models_on_degenerate_inputs(spark):
+    from tests.rows import raw_frame, raw_row
+    from wardlake.plans.silver import clean_full
+
+    only_2024 = clean_full(raw_frame(spark, [raw_row(name="A"), raw_row(name="B")]))
+    row = stay_length_model(only_2024).first()
+    assert (row.train_rows, row.test_rows) == (0, 2) and row.mae is None and row.baseline_mae is None
+    no_2024 = clean_full(raw_frame(spark, [raw_row(name="A", date_of_admission="2019-05-01",
+                                                     discharge_date="2019-05-03")]))
+    row = stay_length_model(no_2024).first()
+    assert (row.train_rows, row.test_rows) == (1, 0) and row.mae is None
+    forecast = admissions_forecast(no_2024, horizon=3).collect()
+    assert [r.month for r in forecast] == [dt.date(2019, 6, 1), dt.date(2019, 7, 1), dt.date(2019, 8, 1)]
+    empty = clean_full(raw_frame(spark, [raw_row(age=-1)]))
+    assert admissions_forecast(empty).count() == 0

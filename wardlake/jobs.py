@@ -244,6 +244,10 @@ def patient_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.patient_linkage(silver(spark, tables_dir))
 
 
+def length_of_stay_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.length_of_stay_outliers(silver(spark, tables_dir))
+
+
 def readmissions_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.readmissions(silver(spark, tables_dir), within_days=30)
 

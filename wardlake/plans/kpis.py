@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
+from wardlake.operators.joins import broadcast_if_small
 from wardlake.operators.linkage import PATIENT_KEYS, link_patients, with_patient
 from wardlake.operators.occupancy import nightly_occupancy, peak_occupancy
 from wardlake.operators.quantiles import approx_quantiles, exact_quantiles
@@ -315,3 +316,20 @@ def readmissions(silver: DataFrame, within_days: int = 30, tolerance: int = 1) -
         F.count_if(F.col("_readmitted")).alias("readmissions"),
     )
     return agg.withColumn("readmission_rate", F.col("readmissions") / F.col("admissions"))
+
+
+def length_of_stay_outliers(silver: DataFrame, q: float = 0.99) -> DataFrame:
+    """Stays for case review, per named hospital: ``admissions``, ``long_stays`` (stays longer than the exact
+    ``q`` quantile of their condition's stays, the day at rank ceil(q n)) and their ``long_stay_share``.
+
+    Condition cut-offs come from the per-day histogram (one row per condition) and are broadcast after a
+    row-count check."""
+    cutoffs = exact_quantiles(silver, ["medical_condition"], "length_of_stay", {"_cutoff": q}, count_as="_n")
+    flagged = silver.where(F.col("hospital_name").isNotNull()).join(
+        broadcast_if_small(cutoffs.select("medical_condition", "_cutoff")), "medical_condition", "left"
+    )
+    agg = flagged.groupBy("hospital_name").agg(
+        total_admissions_col().alias("admissions"),
+        F.count_if(F.col("length_of_stay") > F.col("_cutoff")).alias("long_stays"),
+    )
+    return agg.withColumn("long_stay_share", F.col("long_stays") / F.col("admissions"))

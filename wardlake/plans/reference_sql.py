@@ -22,7 +22,7 @@ _SILVER_BASED = (
     "data_freshness", "hospital_scorecard", "monthly_hospital_kpis", "condition_cost_by_insurer",
     "los_histogram", "age_gender_mix", "seasonal_condition_share", "approx_stay_quantiles",
     "patient_linkage", "admissions_stream_daily_counts", "stage_row_counts",
-    "readmissions_30d",
+    "readmissions_30d", "length_of_stay_outliers",
 )
 _SNAPSHOT_BASED = (
     "disease_history_merge", "disease_daily_new_cases", "disease_stream_latest", "disease_daily_extract",

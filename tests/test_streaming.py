@@ -44,8 +44,9 @@ def test_ingest_dedups_across_batches_and_restarts(spark, scratch):
     src = scratch + "/landing"
     batches = [
         [raw_row(name="A"), raw_row(name="B")],
-        [raw_row(name="a"), raw_row(name="C")],           # copy of A in another file
-        [raw_row(name="B"), raw_row(name="E", date_of_admission="2019-01-01", discharge_date="2019-01-02")],
+        [raw_row(name="a"), raw_row(name="C"), raw_row(name="N", medical_condition=None)],  # copy of A
+        [raw_row(name="B"), raw_row(name="E", date_of_admission="2019-01-01", discharge_date="2019-01-02"),
+         raw_row(name="N", medical_condition="Unknown"), raw_row(name="N", medical_condition=None)],
     ]
     silver, ckpt = scratch + "/silver", scratch + "/ckpt"
     for i, rows in enumerate(batches):
@@ -55,14 +56,14 @@ def test_ingest_dedups_across_batches_and_restarts(spark, scratch):
         assert_rows_match(got.collect(), clean_full(raw_frame(spark, seen), "yyyy-MM-dd").collect())
     counts = daily_counts(spark, silver, scratch + "/counts", scratch + "/counts-ckpt")
     assert sorted((r.admission_date, r.admissions) for r in counts.collect()) == [
-        (dt.date(2019, 1, 1), 1), (dt.date(2024, 1, 5), 3)]
+        (dt.date(2019, 1, 1), 1), (dt.date(2024, 1, 5), 5)]
     # A late record for an old date, then a restart of the counting stream.
     raw_frame(spark, [raw_row(name="F", date_of_admission="2019-01-01", discharge_date="2019-01-03")]) \
         .coalesce(1).write.mode("append").parquet(src)
     ingest_admissions(spark, src, silver, ckpt)
     counts = daily_counts(spark, silver, scratch + "/counts", scratch + "/counts-ckpt")
     assert sorted((r.admission_date, r.admissions) for r in counts.collect()) == [
-        (dt.date(2019, 1, 1), 2), (dt.date(2024, 1, 5), 3)]
+        (dt.date(2019, 1, 1), 2), (dt.date(2024, 1, 5), 5)]
 
 
 def _payload_rows(spark, rows):

@@ -3,8 +3,8 @@
 The stream applies the full profile with the date pattern fixed (a stream cannot probe data that has not
 arrived). Duplicates are removed across the whole stream: each row's identity after name cleaning is a
 SHA-256 digest of its canonical JSON, and the streaming deduplication state keeps one 32-byte key per
-distinct row, not the rows themselves. Filters on the digested columns run before the state, so rows the
-profile rejects never enter it. The file sink commits each batch exactly once.
+distinct row, not the rows themselves. The row rules run before the state, so rows the profile rejects never
+enter it. The file sink commits each batch exactly once.
 """
 
 from __future__ import annotations
@@ -48,16 +48,23 @@ def row_digest(df: DataFrame) -> Column:
 
 
 def clean_stream(raw: DataFrame, date_pattern: str = "yyyy-MM-dd") -> DataFrame:
-    """The full profile over a stream of raw records, deduplicating across the whole stream."""
+    """The full profile over a stream of raw records, deduplicating across the whole stream.
+
+    The digest is taken after name cleaning and before any other change, as the batch profile deduplicates.
+    The row rules (required columns, age, dates, stay) are deterministic functions of the row, so copies pass
+    or fail them together; applying them before the deduplication gives the same rows while keeping rejected
+    rows out of the state. Defaults are filled after it, so a NULL condition and its ``Unknown`` copy both stay.
+    """
     df = normalize_names(rename_columns(raw, FULL_RENAMES), NAME_COLUMNS, trim=True)
-    df = df.withColumn("_digest", row_digest(df)).dropDuplicates(["_digest"]).drop("_digest")
+    df = df.withColumn("_digest", row_digest(df))
     df = drop_nulls(df, REQUIRED_COLUMNS)
-    df = fill_defaults(df, FILL_DEFAULTS)
     df = filter_range(df, "age", *AGE_RANGE)
     df = parse_dates(df, ("admission_date", "discharge_date"), date_pattern)
     df = drop_nulls(df, ("admission_date", "discharge_date"))
     df = df.withColumn("length_of_stay", length_of_stay("admission_date", "discharge_date"))
     df = filter_range(df, "length_of_stay", 0, None)
+    df = df.dropDuplicates(["_digest"]).drop("_digest")
+    df = fill_defaults(df, FILL_DEFAULTS)
     df = df.withColumns({"age_group": full_age_group("age"), "admission_season": season("admission_date")})
     return df.select(*SILVER.fieldNames())
 

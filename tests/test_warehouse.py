@@ -65,3 +65,23 @@ def test_billing_outliers_against_brute_force(spark):
     r = row[0]
     assert (r.admissions, r.missing_bills, r.refunds, r.refund_amount) == (8, 1, 1, -40.0)
     assert (r.extreme_bills, r.extreme_amount) == (1, 10500.0)
+
+
+def test_check_queries_in_sql_over_the_published_views(spark):
+    import os
+
+    from tests.conftest import data_root
+    from wardlake import jobs
+
+    tables = os.path.join(data_root(), "odd")
+    warehouse.register_views(spark, jobs.silver(spark, tables))
+    checks = {
+        "patient_count": "SELECT COUNT(*) AS total_patients FROM VW_PATIENTS",
+        "null_name_count": "SELECT COUNT(*) AS null_names FROM VW_PATIENTS WHERE patient_name IS NULL",
+        "common_conditions": "SELECT medical_condition, COUNT(*) AS cases FROM VW_ADMISSIONS "
+                             "GROUP BY medical_condition ORDER BY cases DESC, medical_condition",
+        "avg_cost": "SELECT AVG(billing_amount) AS avg_cost FROM VW_ADMISSIONS",
+        "early_warning_ranked": "SELECT * FROM VW_EARLY_WARNING ORDER BY total_cases DESC, medical_condition",
+    }
+    for name, sql in checks.items():
+        assert_rows_match(spark.sql(sql).collect(), getattr(jobs, name)(spark, tables).collect(), ordered=True)

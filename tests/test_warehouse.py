@@ -17,6 +17,7 @@ def test_fact_repeats_per_profile_and_drops_unknown_keys(spark):
     ])
     silver = clean_full(raw)
     assert warehouse.fact_admissions(silver).count() == 4
+    assert warehouse.fact_admissions_count(silver).first().row_count == 4
     assert warehouse.fact_one_per_admission(silver).count() == 2
 
 

@@ -121,6 +121,14 @@ def fact_admissions(silver: DataFrame, patients: DataFrame | None = None) -> Dat
     return repeated.select(*FACT_COLUMNS)
 
 
+def fact_admissions_count(silver: DataFrame, patients: DataFrame | None = None) -> DataFrame:
+    """Rows of :func:`fact_admissions` (``row_count``) without generating them: the sum, over admissions with all
+    keys, of the profile count of their name."""
+    counts = profiles_per_name(patients if patients is not None else dim_patient(silver))
+    joined = fact_one_per_admission(silver).select("patient_name").join(counts, "patient_name")
+    return joined.agg(F.coalesce(F.sum("profiles"), F.lit(0)).cast("bigint").alias("row_count"))
+
+
 VIEW_NAMES = (
     "vw_patients",
     "vw_hospitals",
@@ -169,14 +177,16 @@ def register_views(spark: SparkSession, silver: DataFrame, silver_view: str = "s
     return list(VIEW_NAMES)
 
 
-def view_row_counts(spark: SparkSession, names=VIEW_NAMES) -> DataFrame:
-    """One row per published view: ``view_name`` and the ``row_count`` it returns, from a single job."""
-    parts = [
-        spark.table(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(n).alias("view_name"), "row_count"
-        )
-        for n in names
-    ]
+def view_row_counts(spark: SparkSession, names=VIEW_NAMES, silver_view: str = "silver") -> DataFrame:
+    """One row per published view: ``view_name`` and the ``row_count`` it returns, from a single job. The fact
+    view is counted from profile counts instead of generating its repeated rows."""
+
+    def count(name: str) -> DataFrame:
+        if name == "fact_admissions":
+            return fact_admissions_count(spark.table(silver_view), spark.table("dim_patient"))
+        return spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+
+    parts = [count(n).select(F.lit(n).alias("view_name"), "row_count") for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -97,3 +97,14 @@ def test_reports_read_only_the_columns_they_use(spark):
     assert read == "struct<medical_condition:string,billing_amount:double,length_of_stay:int>"
     plan = _plan(jobs.kpi_unique_patients(spark, tables))
     assert "ReadSchema: struct<patient_name:string>" in plan
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_load_counters_equal_the_rule_by_rule_counts(spark, scratch, seed):
+    from wardlake.plans.quality import duplicate_count, rejection_counts_of_load
+
+    raw = raw_frame(spark, _dirty_rows(seed))
+    load = load_silver_full(spark, raw, scratch + "/silver")
+    from_load = {r.rule: r.rows for r in rejection_counts_of_load(spark, load).collect()}
+    assert from_load == {r.rule: r.rows for r in rejection_counts(raw).collect()}
+    assert load.duplicate_rows == duplicate_count(raw).first().duplicate_rows

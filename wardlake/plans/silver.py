@@ -86,19 +86,20 @@ def clean_full(
     """Full-profile silver from raw admission records.
 
     ``date_pattern`` skips detection. ``observations`` may hold :class:`Observation` objects named
-    ``loaded``, ``deduplicated``, ``age_filtered`` and ``cleaned``; each receives a ``rows`` count when an
-    action runs the returned plan, so one write fills them all without re-reading the input.
+    ``loaded``, ``deduplicated``, ``required``, ``age_filtered``, ``dated`` and ``cleaned``; each receives a
+    ``rows`` count when an action runs the returned plan, so one write fills them all without re-reading the
+    input.
     """
     pattern = date_pattern or detect_full_date_pattern(raw)
     df = _count(observations, "loaded", raw)
     df = rename_columns(df, FULL_RENAMES)
     df = normalize_names(df, NAME_COLUMNS, trim=True)
     df = _count(observations, "deduplicated", dedup_rows(df))
-    df = drop_nulls(df, REQUIRED_COLUMNS)
+    df = _count(observations, "required", drop_nulls(df, REQUIRED_COLUMNS))
     df = fill_defaults(df, FILL_DEFAULTS)
     df = _count(observations, "age_filtered", filter_range(df, "age", *AGE_RANGE))
     df = parse_dates(df, ("admission_date", "discharge_date"), pattern)
-    df = drop_nulls(df, ("admission_date", "discharge_date"))
+    df = _count(observations, "dated", drop_nulls(df, ("admission_date", "discharge_date")))
     df = df.withColumn("length_of_stay", length_of_stay("admission_date", "discharge_date"))
     df = filter_range(df, "length_of_stay", 0, None)
     df = df.withColumns(
@@ -133,7 +134,9 @@ class SilverLoad:
     date_pattern: str | None = None
     loaded_rows: int | None = None
     duplicate_rows: int | None = None
+    required_rows: int | None = None
     age_filtered_rows: int | None = None
+    dated_rows: int | None = None
     written_rows: int | None = None
     read_back_rows: int | None = None
     bad_column_names: list[tuple[str, str]] = field(default_factory=list)
@@ -155,7 +158,7 @@ def load_silver_full(
     """
     pattern = date_pattern or detect_full_date_pattern(raw)
     log.info("date pattern: %s", pattern)
-    obs = {k: Observation(k) for k in ("loaded", "deduplicated", "age_filtered", "cleaned")}
+    obs = {k: Observation(k) for k in ("loaded", "deduplicated", "required", "age_filtered", "dated", "cleaned")}
     silver = clean_full(raw, pattern, obs)
     bad = check_column_names(silver)
     write_table(silver, path, partition_by=partition_by, on_bad_names="skip")
@@ -168,7 +171,9 @@ def load_silver_full(
         date_pattern=pattern,
         loaded_rows=counts["loaded"],
         duplicate_rows=counts["loaded"] - counts["deduplicated"],
+        required_rows=counts["required"],
         age_filtered_rows=counts["age_filtered"],
+        dated_rows=counts["dated"],
         written_rows=counts["cleaned"],
         read_back_rows=read_back,
         bad_column_names=bad,

@@ -258,7 +258,9 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.rejection_counts(raw_admissions(spark, tables_dir))
+    """Rows removed per rule by the load that wrote the stored silver (counted during its write)."""
+    load = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
+    return quality.rejection_counts_of_load(spark, load)
 
 
 def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,7 +268,9 @@ def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_count(raw_admissions(spark, tables_dir))
+    """Rows removed as duplicates by the load that wrote the stored silver."""
+    load = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
+    return quality.duplicate_count_of_load(spark, load)
 
 
 def detect_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:

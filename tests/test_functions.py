@@ -34,8 +34,8 @@ def test_iso_calendar_date_is_lenient_about_padding_and_time(spark):
 
 def test_json_integers_and_arrays(spark):
     # Made-up API bodies for the test.
-    body = ('{"a": 5, "b": "-12", "c": "1.5", "d": 2.0, "e": true, "f": null, "g": " 7", "h": 99999999999999999999,'
-            ' "i": 1e3, "j": {"x": 1}, "k": "007", "l": -9223372036854775808}')
+    body = ('{"a": 5, "b": "-12", "c": "1.5", "d": 2.0, "e": true, "f": null, "g": " 7",'
+            ' "h": 99999999999999999999, "i": 1e3, "j": {"x": 1}, "k": "007", "l": -9223372036854775808}')
     row = spark.createDataFrame([(body,)], "p string").select(
         *[json_integer(F.try_parse_json("p"), k).alias(k) for k in "abcdefghijklz"]).first()
     assert tuple(row) == (5, -12, None, None, None, None, None, None, None, None, 7, -9223372036854775808, None)
@@ -46,7 +46,9 @@ def test_json_integers_and_arrays(spark):
 
 
 def test_bands_and_names(spark):
-    df = spark.createDataFrame([(17, "2024-02-01", "  mARy o'NEIL "), (None, None, None)], "a int, d string, n string")
+    df = spark.createDataFrame(
+        [(17, "2024-02-01", "  mARy o'NEIL "), (None, None, None)], "a int, d string, n string"
+    )
     rows = df.select(full_age_group("a").alias("f"), light_age_group("a").alias("l"),
                      season(F.to_date("d")).alias("s"), title_name("n").alias("t"),
                      title_name("n", trim=False).alias("u")).collect()

@@ -93,7 +93,8 @@ def test_exact_quantiles_pick_rank_ceil_qn(spark):
     rnd = random.Random(11)
     rows = [(rnd.choice("abc"), rnd.randint(0, 30)) for _ in range(500)] + [("d", 5), ("e", None)]
     df = spark.createDataFrame(rows, "g string, v int")
-    got = {r.g: (r.n, r.p50, r.p90) for r in exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, "n").collect()}
+    quantiles = exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p90": 0.9}, "n")
+    got = {r.g: (r.n, r.p50, r.p90) for r in quantiles.collect()}
     for g in "abcd":
         vals = sorted(v for k, v in rows if k == g and v is not None)
         n = len(vals)

@@ -348,7 +348,9 @@ def admissions_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def admissions_stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root, _ = _ingest(spark, tables_dir)
     counts = run_dir(spark, "admissions_daily_counts")
-    return stream_admissions.daily_counts(spark, root + "/silver", counts + "/daily_counts", counts + "/checkpoint")
+    return stream_admissions.daily_counts(
+        spark, root + "/silver", counts + "/daily_counts", counts + "/checkpoint"
+    )
 
 
 def disease_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

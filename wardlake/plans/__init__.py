@@ -1 +1,13 @@
-"""Composed jobs over the sources: silver loads, warehouse views, reports, measures, quality, disease data."""
+"""Composed jobs over the sources.
+
+silver      full and light cleaning profiles, loads that write and read back with row counts
+store       silver stored once per session and raw-input version for the reports
+warehouse   reporting views, dimensions, both fact grains, SQL view publishing
+reports     early warning, epidemic tracking and the check queries
+kpis        dashboard measures, breakdowns, occupancy, linkage, quantiles, readmissions, outliers
+quality     NULL profile, rule-by-rule rejections, duplicates, date-format hits, billing quality, previews
+disease     landed API responses: snapshots, daily extract, history, new cases, fetch health, mortality
+export      CSV and Parquet copies of silver, read back
+models      length-of-stay model and admissions forecast
+sql/        DuckDB reference SQL per query (see reference_sql)
+"""

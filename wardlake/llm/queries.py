@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import decontamination, exact_dedup, language_id, token_files, toxicity
+from wardlake.llm import decontamination, exact_dedup, language_id, pieces, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _table(spark, tables_dir, "documents"), _remainder(4) == 2
     model = language_id.fit_languages(docs.filter(~held_out))
     return language_id.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two best segmentations of each document, and whether the best one decodes to the document's text."""
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    encoded = pieces.encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model, n_best=2)
+    decoded = pieces.decode_pieces(encoded.withColumn("ids", F.col("segmentations")[0]["ids"]), model)
+    return decoded.select("doc_id", "segmentations", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))

@@ -26,17 +26,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.llm.words import slices, split_words
+from wardlake.llm.words import WordCache, ranges, slices, split_words
 from wardlake.session import run_dir
 
-CACHED_WORDS = 1_500_000
-
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so that a text's ids are those of its words in order.
-
-    Each different word is encoded once and kept, up to ``CACHED_WORDS`` of them at a time.
-    """
+    """Encodes texts with a tokenizer that drops white space, so that a text's ids are those of its words in order."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -45,49 +40,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
         self.bits = 16 if self.tokenizer.get_vocab_size() <= 1 << 16 else 32
-        self._clear()
-
-    def _clear(self) -> None:
-        self.codes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
-        ids = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.array([len(x) for x in ids], np.int64)
-        at = np.searchsorted(self.codes, codes)
-        self.codes = np.insert(self.codes, at, codes)
-        self.first = np.insert(self.first, at, np.cumsum(count) - count + len(self.ids))
-        self.count = np.insert(self.count, at, count)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, count.sum())])
+        self.cache = WordCache(self._encode_words)
 
-    def _unknown(self, codes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        return self.codes[at] != codes if len(self.codes) else np.ones(len(codes), bool)
+    def _encode_words(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)], np.zeros((len(words), 0))
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows one after another, each row closed by ``end_id``, and the number of ids of each row."""
         words = split_words(column)
-        codes, at, word_of = np.unique(words.code, return_index=True, return_inverse=True)
-        new = self._unknown(codes)
-        if len(self.codes) + new.sum() > CACHED_WORDS:
-            self._clear()
-            new[:] = True
-        if new.any():
-            self._learn(codes[new], [words.data[words.start[i] : words.end[i]].tobytes().decode() for i in at[new]])
-        place = np.searchsorted(self.codes, codes)
-        # A row's end is one more "word" after its own, whose single id is put in last.
-        rows = len(words.first) - 1
-        ends = words.first[1:] + np.arange(rows)
-        count = np.ones(len(word_of) + rows, np.int64)
-        own = np.ones(len(count), bool)
-        own[ends] = False
-        count[own] = self.count[place][word_of]
-        start = np.zeros(len(count), np.int64)
-        start[own] = self.first[place][word_of]
-        after = np.cumsum(count)
-        ids = self.ids[np.arange(after[-1] if rows else 0) + np.repeat(start - after + count, count)] if len(self.ids) else np.zeros(rows, np.uint32)
-        ids[after[ends] - 1] = end_id
-        return ids, np.diff(after[ends], prepend=0)
+        place = self.cache.places(words)
+        count = self.cache.count[place]
+        ids = self.cache.ids[ranges(self.cache.first[place], count)]
+        after = np.concatenate([[0], np.cumsum(count, dtype=np.int64)])[words.first]
+        return np.insert(ids, after[1:], end_id), np.diff(after) + 1
 
 
 @cache

@@ -51,7 +51,7 @@ def present(column: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of either class have each n-gram."""
     found, docs, every = np.zeros(2 << BITS, np.int32), np.zeros(2, np.int64), np.ones(1 << BITS, bool)
-    for batch in slices(batches):
+    for batch in slices(batches, most=1 << 19):
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         row, slot = present(batch.column("text"), every)
         found += np.bincount((toxic[row] << BITS) | slot, minlength=2 << BITS).astype(np.int32)

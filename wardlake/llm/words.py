@@ -6,7 +6,7 @@ range with a 64-bit hash. Equal words have equal hashes; different words share o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,13 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each byte range, from prefix sums of a polynomial over all bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Words of a column: ``doc[i]``, ``start[i]``, ``end[i]`` and ``code[i]`` describe word i; the words of row d
@@ -81,10 +88,7 @@ def split_words(column: pa.Array, ends_word: np.ndarray = SPACES, lower: bool =
     last = rows[1:] - 1
     ends[last] = inside[last]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    code = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
-    return Words(data, start, end, code, np.searchsorted(start, offsets))
+    return Words(data, start, end, range_codes(data, start, end), np.searchsorted(start, offsets))
 
 
 def window_codes(code: np.ndarray, size: int) -> np.ndarray:
@@ -97,7 +101,7 @@ def window_codes(code: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose texts have about ``most`` bytes at most (a longer text comes alone), so
     that the memory of what follows doesn't depend on how many rows a batch has."""
     for batch in batches:
@@ -107,3 +111,50 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 4
             to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+class WordCache:
+    """Ids and figures of words that were worked out once, for all tasks of a Python worker.
+
+    ``encode`` takes a list of words and returns the ids of each and a table of figures, a row per word. At most
+    ``most`` words are kept; when they would be more, the cache starts afresh.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[list[list[int]], np.ndarray]], most: int = 1_200_000):
+        self.encode, self.most = encode, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.codes, self.ids, self.figures = np.zeros(0, np.uint64), np.zeros(0, np.int32), None
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, codes: np.ndarray, words: list[str]) -> None:
+        ids, figures = self.encode(words)
+        count = np.array([len(x) for x in ids], np.int32)
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.first = np.insert(self.first, at, np.cumsum(count, dtype=np.int64) - count + len(self.ids))
+        self.count = np.insert(self.count, at, count)
+        self.figures = figures if self.figures is None else np.insert(self.figures, at, figures, axis=0)
+        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32, count.sum())])
+
+    def places(self, words: Words) -> np.ndarray:
+        """Where the cache has each word; new words are worked out first. Valid until the next call."""
+        codes, at, word_of = np.unique(words.code, return_index=True, return_inverse=True)
+        place = np.searchsorted(self.codes, codes)
+        new = np.ones(len(codes), bool)
+        known = place < len(self.codes)
+        new[known] = self.codes[place[known]] != codes[known]
+        if len(self.codes) + new.sum() > self.most:
+            self._clear()
+            new[:] = True
+        if new.any():
+            self._learn(codes[new], [words.data[words.start[i] : words.end[i]].tobytes().decode() for i in at[new]])
+            place = np.searchsorted(self.codes, codes)
+        return place[word_of]
+
+
+def ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... (``count`` of them) of all ranges one after another."""
+    after = np.cumsum(count, dtype=np.int64)
+    return np.arange(after[-1] if len(after) else 0) + np.repeat(first - after + count, count)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.words import NOT_ALPHANUMERIC, Words, slices, split_words
@@ -128,8 +128,8 @@ def _mark(tables: list[SearchTable], ids: list[str], batches: Iterator[pa.Record
             hits[d] = np.packbits(own).tobytes() if n_hit[-1] else b""
             items[d] = items[d] + [ids[i] for i in pairs[limits[d] : limits[d + 1], 1]]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text"), pa.array(words.counts, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))],
-            ["doc_id", "text", "n_words", "n_hit", "hit", "items"],
+            [batch.column("doc"), batch.column("text"), pa.array(words.counts, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))],
+            ["doc", "text", "n_words", "n_hit", "hit", "items"],
         )
 
 
@@ -147,6 +147,16 @@ def _parts(benchmark: DataFrame, table_bytes: int) -> Iterator[tuple[list[str],
     yield ids, texts
 
 
+def _marked(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int, table_bytes: int) -> DataFrame:
+    """``doc`` (a struct of the columns to ``keep``), ``text`` and what all parts of the benchmark find in it."""
+    found = docs.select(F.struct(*keep).alias("doc"), "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items"))
+    schema, context = found.schema, docs.sparkSession.sparkContext
+    for ids, texts in _parts(benchmark, table_bytes):
+        part = context.broadcast((build_tables(pa.array(texts, pa.string()), window), ids))
+        found = found.mapInArrow(lambda batches, part=part: _mark(*part.value, batches), schema)
+    return found
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Which words of each document lie in a benchmark window, and of which items.
 
@@ -157,15 +167,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     item without an id is called "null"; repeated rows of either table are treated alike. Documents are only read,
     never shuffled.
     """
-    schema = "doc_id {}, text string, n_words long, n_hit long, hit binary, items array<string>".format(dict(docs.dtypes)["doc_id"])
-    found = docs.select("doc_id", "text", F.lit(0).alias("n_words"), F.lit(0).alias("n_hit"), F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items"))
-    context = docs.sparkSession.sparkContext
-    for ids, texts in _parts(benchmark, table_bytes):
-        part = context.broadcast((build_tables(pa.array(texts, pa.string()), window), ids))
-        found = found.mapInArrow(lambda batches, part=part: _mark(*part.value, batches), schema)
-    return found.select("doc_id", "n_words", "n_hit", "hit", F.array_sort(F.array_distinct("items")).alias("items"))
+    found = _marked(docs, benchmark, ["doc_id"], window, table_bytes)
+    return found.select("doc.doc_id", "n_words", "n_hit", "hit", F.array_sort(F.array_distinct("items")).alias("items"))
 
 
-def contaminated():
+def contaminated() -> Column:
     """Condition on ``find_benchmark``'s rows: at least a twentieth of the words, and one at least, are benchmark text."""
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the contaminated rows, all columns as they were."""
+    others = [c for c in docs.columns if c != "text"]
+    found = _marked(docs, benchmark, others, WINDOW, TABLE_BYTES).filter(~contaminated())
+    return found.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

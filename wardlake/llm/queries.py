@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import decontamination, exact_dedup, language_id, pieces, token_files, toxicity
+from wardlake.llm import decontamination, exact_dedup, language_id, near_duplicates, pieces, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = pieces.encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model, n_best=2)
     decoded = pieces.decode_pieces(encoded.withColumn("ids", F.col("segmentations")[0]["ids"]), model)
     return decoded.select("doc_id", "segmentations", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of each document: nine tenths of their three-word runs are the same."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=90)

@@ -112,16 +112,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
     return ToxicityModel(weights, bias)
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     counts = model.weights != 0
     for batch in slices(batches):
         row, slot = present(batch.column("text"), counts)
         outputs = np.bincount(row, model.weights[slot], batch.num_rows) + model.bias
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(outputs, -30, 30))))], ["doc_id", "score"])
+        yield batch, 1 / (1 + np.exp(-np.clip(outputs, -30, 30)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is likelier toxic) of each whole text. A null text counts as empty and
     gets the score of a text without any telling n-gram."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: _score(batches, shared.value), f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(batches, shared.value):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {dict(docs.dtypes)['doc_id']}, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more, all columns as they were."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, scores in _scored(batches, shared.value):
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

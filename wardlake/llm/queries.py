@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import decontamination, exact_dedup, language_id, near_duplicates, pieces, token_files, toxicity
+from wardlake.llm import decontamination, exact_dedup, language_id, line_dedup, lm_scores, near_duplicates, pieces, repeated_passages, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,22 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies of each document: nine tenths of their three-word runs are the same."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 35 words that recur, and what is left without them."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), size=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document repeat an earlier run of lines, and what is left without them."""
+    found = line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is, by a model learned from six sevenths of the documents."""
+    docs, held_out = _table(spark, tables_dir, "documents"), _remainder(7) == 2
+    scores = lm_scores.score_texts(docs, ~held_out, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

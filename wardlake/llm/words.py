@@ -94,11 +94,9 @@ def split_words(column: pa.Array, ends_word: np.ndarray = SPACES, lower: bool =
 def window_codes(code: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` consecutive words, by the index of its first word."""
     count = max(0, len(code) - size + 1)
-    out = np.zeros(count, np.uint64)
-    for k in range(size):  # Horner's rule over the words of all windows together
-        out *= np.uint64(_BASE)
-        out += code[k : k + count]
-    return mix(out)
+    sums = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * _powers(_BASE, len(code)), out=sums[1:])
+    return mix((sums[size : size + count] - sums[:count]) * _powers(_INVERSE, count))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 2 << 20) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ class PieceModel:
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_count = np.array([len(x) for x in spelled], np.int64)
         self.spelled_first = np.cumsum(self.spelled_count) - self.spelled_count
-        self.cache = WordCache(self._best_two)
+        self.cache = WordCache(self._best_two, most=2_000_000)
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a unit, the best first, as (score, ids)."""

@@ -32,7 +32,9 @@ def strict_date(col: Column | str, pattern: str) -> Column:
 
 
 # Optional surrounding white space, a year-month-day date, optionally a space or "T" and a time.
-_ISO_WITH_OPTIONAL_TIME = r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?\s*$"
+_ISO_WITH_OPTIONAL_TIME = (
+    r"\A\s*([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{1,2}(:[0-9]{1,2}){1,2}([.][0-9]*)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\s*\z"
+)
 
 
 def iso_calendar_date(col: Column | str) -> Column:

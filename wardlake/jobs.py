@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.plans import disease, export, kpis, models, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
-from wardlake.plans.store import remember, stored_silver, stored_silver_load
+from wardlake.plans.store import input_files, remember, stored_silver, stored_silver_load
 from wardlake.session import application_id, run_dir
 from wardlake.streaming import admissions as stream_admissions
 from wardlake.streaming import disease as stream_disease
@@ -258,9 +258,8 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows removed per rule by the load that wrote the stored silver (counted during its write)."""
-    load = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
-    return quality.rejection_counts_of_load(spark, load)
+    """Raw rows removed by each rule of the full profile, and the rows kept."""
+    return quality.rejection_counts(raw_admissions(spark, tables_dir))
 
 
 def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,9 +267,8 @@ def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows removed as duplicates by the load that wrote the stored silver."""
-    load = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
-    return quality.duplicate_count_of_load(spark, load)
+    """Raw rows removed as duplicates."""
+    return quality.duplicate_count(raw_admissions(spark, tables_dir))
 
 
 def detect_date_format(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,14 +327,18 @@ def validate_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Streams. The admissions ingest keeps one sink and checkpoint per session and raw input: a later call resumes
-# it (processing only what landed since), and the daily counts read its committed silver.
+# it (processing only what landed since) unless a file that it has read was replaced, and the daily counts read its committed silver.
 _ingests: dict[tuple, str] = {}
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame]:
     raw_path = table_path(tables_dir, "admissions_raw")
     key = (application_id(spark), raw_path)
-    root = _ingests.setdefault(key, run_dir(spark, "admissions_stream"))
+    files = input_files(spark, raw_path)
+    root = _ingests.get(key)
+    if root is None or not spark.read.parquet(root + "/files").join(files, files.columns, "left_anti").isEmpty():
+        root = _ingests[key] = run_dir(spark, "admissions_stream")  # a file that was read has changed or gone
+    files.write.mode("overwrite").parquet(root + "/files")
     table = stream_admissions.ingest_admissions(spark, raw_path, root + "/silver", root + "/checkpoint")
     return root, table
 

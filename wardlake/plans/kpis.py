@@ -296,24 +296,27 @@ def readmissions(silver: DataFrame, within_days: int = 30, tolerance: int = 1) -
     :func:`patient_linkage`) was admitted on an earlier day and discharged at most ``within_days`` days before
     this admission (on or before its day).
 
-    Each admission emits the days on which a new admission would count as its readmission, collapsed to
-    distinct (patient, day) map-side, and admissions are matched on (patient, admission day). Work per key is
-    bounded by a patient's days, never by pairs of a patient's admissions.
+    Each stay gives two events: its admission, and its end, on the first day on which a new admission would follow
+    it. They are summed up by patient, day and hospital, and the latest discharge so far tells whether an admission
+    is a readmission. Work per patient is bounded by days, never by pairs of admissions.
     """
     linked = with_patient(silver, tolerance)
     patient = [*PATIENT_KEYS, "first_birth_year"]
-    first_day = F.greatest(F.col("discharge_date"), F.date_add("admission_date", 1))
-    windows = linked.select(
-        *patient,
-        F.explode(F.sequence(first_day, F.date_add("discharge_date", within_days))).alias("admission_date"),
-    ).distinct().withColumn("_readmitted", F.lit(True))
-    # The window table grows with the data and its size estimate ignores the expansion: never broadcast it.
-    flagged = linked.where(F.col("hospital_name").isNotNull()).join(
-        windows.hint("shuffle_merge"), [*patient, "admission_date"], "left"
+    admission = F.struct(F.col("admission_date").alias("day"), "hospital_name", F.lit(1).alias("admitted"), F.lit(None).cast("date").alias("discharged"))
+    end = F.struct(
+        F.greatest("discharge_date", F.date_add("admission_date", 1)).alias("day"),
+        F.lit(None).cast("string").alias("hospital_name"),
+        F.lit(0).alias("admitted"),
+        F.col("discharge_date").alias("discharged"),
     )
+    days = linked.select(*patient, F.inline(F.array(admission, end))).groupBy(*patient, "day", "hospital_name").agg(
+        F.sum("admitted").alias("admitted"), F.max("discharged").alias("discharged")
+    )
+    so_far = Window.partitionBy(*patient).orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = days.withColumn("last_discharge", F.max("discharged").over(so_far)).where(F.col("hospital_name").isNotNull())
+    readmitted = F.col("last_discharge") >= F.date_sub("day", within_days)
     agg = flagged.groupBy("hospital_name").agg(
-        total_admissions_col().alias("admissions"),
-        F.count_if(F.col("_readmitted")).alias("readmissions"),
+        F.sum("admitted").alias("admissions"), F.coalesce(F.sum(F.when(readmitted, F.col("admitted"))), F.lit(0)).cast("bigint").alias("readmissions")
     )
     return agg.withColumn("readmission_rate", F.col("readmissions") / F.col("admissions"))
 

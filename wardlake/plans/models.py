@@ -8,8 +8,8 @@ the training rows in that cell, the value minimising mean absolute error. A cell
 backs off to a coarser one (condition and type, then condition, then all rows). Medians are exact: stays are
 whole days, so each cell's median comes from a histogram of counts per day.
 
-Forecast: monthly admissions per condition as a seasonal profile (mean admissions in each calendar month over
-recent years) scaled by the recent level (the last twelve months against the whole window).
+Forecast: monthly admissions per condition as a seasonal profile (mean admissions in each calendar month over the
+whole history) scaled by the recent level (the last twelve months against all).
 """
 
 from __future__ import annotations
@@ -96,28 +96,14 @@ def stay_length_model(
     )
 
 
-def _months_between(first: dt.date, last: dt.date) -> list[dt.date]:
-    out, y, m = [], first.year, first.month
-    while (y, m) <= (last.year, last.month):
-        out.append(dt.date(y, m, 1))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
-def admissions_forecast(
-    silver: DataFrame,
-    history_end: dt.date | None = None,
-    horizon: int = 12,
-    window_months: int = 36,
-) -> DataFrame:
+def admissions_forecast(silver: DataFrame, history_end: dt.date | None = None, horizon: int = 12) -> DataFrame:
     """Forecast admissions per condition for the ``horizon`` months after ``history_end`` (by default the month
-    of the latest admission).
+    of the latest admission), from the whole history.
 
-    For each condition and calendar month of year, the seasonal mean is its admissions in that month of year
-    over the last ``window_months`` months divided by how many such months the window holds (months without
-    admissions count as zero). It is scaled by the ratio of the condition's mean monthly admissions over the
-    last twelve months to that over the whole window. Output: ``medical_condition``, ``month`` (first day),
-    ``forecast_admissions``.
+    A condition's history runs from its first admission's month; months without admissions in it count as zero. A
+    month's forecast is the condition's mean of the last twelve months, times how the same month of the year compares
+    with the condition's mean month so far. A month of the year that the history doesn't hold counts as average.
+    Output: ``medical_condition``, ``month`` (first day), ``forecast_admissions``.
     """
     monthly = silver.groupBy("medical_condition", month_start("admission_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n")
@@ -126,27 +112,19 @@ def admissions_forecast(
         history_end = monthly.agg(F.max("month")).first()[0]
         if history_end is None:
             return monthly.select("medical_condition", "month", F.lit(0.0).alias("forecast_admissions")).limit(0)
-    end = dt.date(history_end.year, history_end.month, 1)
-    window = _months_between(dt.date(end.year - window_months // 12, end.month, 1), end)[1:]
-    recent = window[-12:]
-    per_moy = {m: sum(1 for w in window if w.month == m) for m in range(1, 13)}
-    start = window[0]
-    in_window = monthly.where((F.col("month") >= F.lit(start)) & (F.col("month") <= F.lit(end)))
-    seasonal = in_window.groupBy("medical_condition", F.month("month").alias("moy")).agg(F.sum("n").alias("total"))
-    levels = in_window.groupBy("medical_condition").agg(
-        (F.sum("n") / F.lit(len(window))).alias("window_level"),
-        (F.sum(F.when(F.col("month") >= F.lit(recent[0]), F.col("n")).otherwise(0)) / F.lit(12.0)).alias("recent"),
+    end = F.lit(dt.date(history_end.year, history_end.month, 1))
+    history = monthly.where(F.col("month") <= end)
+    every = history.groupBy("medical_condition").agg(F.min("month").alias("first"), end.alias("history_end")).select(
+        "medical_condition", F.explode(F.expr("sequence(first, history_end, interval 1 month)")).alias("month")
     )
-    future = _months_between(end, dt.date(end.year + (end.month + horizon - 1) // 12,
-                                          (end.month + horizon - 1) % 12 + 1, 1))[1:]
-    months_of_year = F.create_map(*[x for m in range(1, 13) for x in (F.lit(m), F.lit(per_moy[m]))])
-    targets = F.array(*[F.lit(m) for m in future])
-    grid = levels.select(
-        "medical_condition", "window_level", "recent", F.explode(targets).alias("month")
-    ).withColumn("moy", F.month("month"))
-    joined = grid.join(seasonal, ["medical_condition", "moy"], "left")
-    seasonal_mean = F.coalesce(F.col("total"), F.lit(0)) / months_of_year[F.col("moy")]
-    scale = F.when(F.col("window_level") > 0, F.col("recent") / F.col("window_level")).otherwise(F.lit(0.0))
-    return joined.select(
-        "medical_condition", "month", (seasonal_mean * scale).cast("double").alias("forecast_admissions")
+    condition = F.col("c.medical_condition").eqNullSafe(F.col("h.medical_condition"))
+    filled = every.alias("c").join(history.alias("h"), condition & (F.col("c.month") == F.col("h.month")), "left").select(
+        "c.medical_condition", "c.month", F.coalesce("h.n", F.lit(0)).alias("n")
     )
+    recent = F.when(F.col("month") > F.add_months(end, -12), F.col("n"))
+    of_year = F.array(*[F.avg(F.when(F.month("month") == m, F.col("n"))) for m in range(1, 13)])
+    levels = filled.groupBy("medical_condition").agg(F.avg("n").alias("level"), F.avg(recent).alias("recent"), of_year.alias("of_year"))
+    targets = F.array(*[F.add_months(end, k) for k in range(1, horizon + 1)])
+    months = levels.select("*", F.explode(targets).alias("month"))
+    seasonal = F.coalesce(F.element_at("of_year", F.month("month")), F.col("level")) / F.col("level")
+    return months.select("medical_condition", "month", (F.col("recent") * seasonal).alias("forecast_admissions"))

@@ -56,7 +56,7 @@ def patient_count(patients: DataFrame) -> DataFrame:
 
 def null_name_count(patients: DataFrame) -> DataFrame:
     """Patient profiles with a NULL name (an empty name is not NULL)."""
-    return patients.agg(F.count_if(F.col("patient_name").isNull()).alias("null_names"))
+    return patients.where(F.col("patient_name").isNull()).agg(F.count(F.lit(1)).alias("null_names"))
 
 
 def avg_cost(admissions: DataFrame) -> DataFrame:

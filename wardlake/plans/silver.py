@@ -116,10 +116,10 @@ def clean_light(raw: DataFrame) -> DataFrame:
     df = drop_nulls(dedup_rows(df))
     df = df.withColumns(
         {
-            "length_of_stay": F.datediff(
+            "Length_of_Stay": F.datediff(
                 iso_calendar_date("discharge_date"), iso_calendar_date("date_of_admission")
             ),
-            "age_group": light_age_group("age"),
+            "Age_Group": light_age_group("age"),
         }
     )
     return df.select(*SILVER_LIGHT.fieldNames())
@@ -169,7 +169,7 @@ def load_silver_full(
         table=table,
         path=path,
         date_pattern=pattern,
-        loaded_rows=counts["loaded"],
+        loaded_rows=raw.count(),
         duplicate_rows=counts["loaded"] - counts["deduplicated"],
         required_rows=counts["required"],
         age_filtered_rows=counts["age_filtered"],

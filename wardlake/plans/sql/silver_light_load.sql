@@ -23,6 +23,6 @@ SELECT *,
          THEN CAST(try_strptime(regexp_extract(date_of_admission, '\d{4}-\d{2}-\d{2}'), '%Y-%m-%d') AS DATE) END,
     CASE WHEN regexp_full_match(discharge_date, '\s*\d{4}-\d{2}-\d{2}([ T].*)?\s*')
          THEN CAST(try_strptime(regexp_extract(discharge_date, '\d{4}-\d{2}-\d{2}'), '%Y-%m-%d') AS DATE) END
-  ) AS INTEGER) AS length_of_stay,
-  CASE WHEN age < 35 THEN 'Young' WHEN age < 60 THEN 'Middle' ELSE 'Senior' END AS age_group
+  ) AS INTEGER) AS Length_of_Stay,
+  CASE WHEN age < 35 THEN 'Young' WHEN age < 60 THEN 'Middle' ELSE 'Senior' END AS Age_Group
 FROM complete

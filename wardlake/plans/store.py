@@ -27,10 +27,14 @@ _lock = threading.Lock()
 _stored: dict[tuple, SilverLoad] = {}
 
 
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, size and modification time of each file under ``path``, from file metadata only."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 def input_signature(spark: SparkSession, path: str) -> tuple:
     """(file count, hash of path, size and modification time) of the files under ``path``."""
-    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
-    row = files.agg(
+    row = input_files(spark, path).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
     ).first()

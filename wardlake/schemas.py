@@ -94,7 +94,7 @@ SILVER = T.StructType(
 
 SILVER_LIGHT = T.StructType(
     list(RAW_ADMISSIONS.fields)
-    + [T.StructField("length_of_stay", T.IntegerType()), T.StructField("age_group", T.StringType())]
+    + [T.StructField("Length_of_Stay", T.IntegerType()), T.StructField("Age_Group", T.StringType())]
 )
 
 # Landing log of disease-statistics API responses.

@@ -19,9 +19,9 @@ def read_admissions(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     """Read the raw admissions export with its declared schema (no inference pass).
 
     ``fmt`` is ``parquet`` for landed tables or ``csv`` for the export as delivered, whose headers
-    (``Date of Admission`` ...) are standardized to the table's column names.
+    (``Date of Admission`` ...) are standardized to the table's column names; a number that can't be read is NULL.
     """
     if fmt == "csv":
         df = standardize_headers(read_csv(spark, path))
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in RAW_ADMISSIONS.fields])
+        return df.select(*[df[f.name].try_cast(f.dataType).alias(f.name) for f in RAW_ADMISSIONS.fields])
     return spark.read.schema(RAW_ADMISSIONS).parquet(path)

@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import os
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -17,14 +17,15 @@ def test_spelling_counts_every_segmentation():
     weights, model = vocabulary_weights(MODEL), load(MODEL)
     speller = Speller(MODEL, weights)
     assert math.isclose(sum(map(math.exp, weights)), 1)
-    for word in ["thing", "a", "wéxqz", "🙂b"]:
+    words = ["thing", "a", "wéxqz", "🙂b"]
+    for word, found in zip(words, speller.log_probabilities(words)):
         total, text = 0.0, SPACE + word
         for cuts in product([False, True], repeat=len(text) - 1):
             at = [0, *(i for i, cut in enumerate(cuts, 1) if cut), len(text)]
             parts = [text[a:b] for a, b in zip(at, at[1:])]
             if all(p in model.pieces or len(p) == 1 for p in parts):
                 total += math.exp(sum(weights[model.pieces[p][0]] if p in model.pieces else sum(weights[model.byte_ids[b]] for b in p.encode()) for p in parts))
-        assert math.isclose(speller.log_probability(word), math.log(total), rel_tol=1e-9)
+        assert math.isclose(found, math.log(total), rel_tol=1e-9)
 
 
 def test_scores(spark):

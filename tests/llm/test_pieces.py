@@ -1,6 +1,7 @@
 import os
 from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, prose
@@ -28,9 +29,21 @@ def test_n_best_equal_brute_force(spark):
         assert len({tuple(s.ids) for s in row.segmentations}) == len(best)
 
 
+def test_many_units_at_once_equal_the_search_of_each():
+    model = load(MODEL)
+    units = [*{w for i in range(30) for w in prose(i, 60).split(" ")}, " the", " " * 40, "\n", " 你好é🙂", "x", "aaaa" * 300]
+    ids, count, figures = model._best_two(units)
+    for unit, own, (score, gap) in zip(units, np.split(ids, np.cumsum(count)[:-1]), figures):
+        ways = model.n_best(unit, 2)
+        assert (score, own.tolist()) == ways[0]
+        assert gap == (ways[0][0] - ways[1][0] if len(ways) > 1 else np.inf)
+
+
 def test_round_trip(spark):
     docs = documents(spark, [*ODD, *(prose(i, 40 * i) + "\n\n  x\t" for i in range(12))])
-    encoded = encode_pieces(docs, MODEL, n_best=2).select("doc_id", "text", F.explode("segmentations").alias("s")).select("doc_id", "text", "s.ids")
+    encoded = encode_pieces(docs, MODEL, n_best=2)
+    assert encoded.filter("decodes").count() == docs.count()
+    encoded = encoded.select("doc_id", "text", F.explode("segmentations").alias("s")).select("doc_id", "text", "s.ids")
     rows = decode_pieces(encoded, MODEL).collect()
     assert len(rows) > 2 * len(ODD) and all(r.decoded == (r.text or "") for r in rows)
     assert encode_pieces(docs.limit(0), MODEL).count() == 0

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardlake.llm.blocks import REQUEST, answers, in_blocks, requests, shard_bits, shard_limits
 from wardlake.llm.components import store
+from wardlake.llm.lattice import Lattice, letter_bytes, portions
 from wardlake.llm.pieces import SPACE, load
 from wardlake.llm.words import slices, split_words
 
@@ -42,47 +43,26 @@ class Speller:
     """Marginal log-probability of words, written with a space before them, under independent pieces."""
 
     def __init__(self, model_file: str, weights: np.ndarray):
-        self.model, self.weights = load(model_file), weights.tolist()
-
-    def _lattice(self, word: str) -> list[list[tuple[int, float, int]]]:
-        word = SPACE + word
-        beginnings, weights = self.model.beginnings, self.weights
-        into = [[] for _ in range(len(word) + 1)]
-        for start, letter in enumerate(word):
-            end, found = start + 1, beginnings.get(letter, ())
-            if not found:
-                into[end].append((start, sum(weights[self.model.byte_ids[b]] for b in letter.encode()), -1))
-            while found != ():
-                if found:
-                    into[end].append((start, weights[found[0]], found[0]))
-                end += 1
-                found = beginnings.get(word[start:end], ()) if end <= len(word) else ()
-        return into
-
-    @staticmethod
-    def _forward(into: list[list[tuple[int, float, int]]]) -> list[float]:
-        sums = [0.0]
-        for edges in into[1:]:
-            terms = [sums[start] + weight for start, weight, _ in edges]
-            top = max(terms)
-            sums.append(top if len(terms) == 1 else top + math.log(sum(math.exp(x - top) for x in terms)))
-        return sums
-
-    def log_probability(self, word: str) -> float:
-        return self._forward(self._lattice(word))[-1]
-
-    def expect(self, word: str, expected: np.ndarray) -> None:
-        """Add how often each piece is expected in the word, over all its segmentations."""
-        into = self._lattice(word)
-        sums = self._forward(into)
-        share = [0.0] * len(sums)
-        share[-1] = 1.0
-        for end in range(len(sums) - 1, 0, -1):
-            for start, weight, piece in into[end] if share[end] else ():
-                part = share[end] * math.exp(sums[start] + weight - sums[end])
-                share[start] += part
-                if piece >= 0:
-                    expected[piece] += part
+        self.model, self.weights = load(model_file), weights
+
+    def _lattices(self, words: list[str]) -> Iterator[tuple[Lattice, np.ndarray]]:
+        """Lattices of all words in portions, with the log-probability of each edge."""
+        for part in portions([SPACE + word for word in words]):
+            lattice = self.model.trie.lattice(part)
+            weight, lone = self.weights[lattice.piece], lattice.piece < 0
+            if lone.any():  # such a character is spelled by its bytes
+                data, size = letter_bytes(lattice.letter[lone])
+                weight[lone] = np.add.reduceat(self.weights[self.model.byte_ids][data], np.cumsum(size) - size)
+            yield lattice, weight
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *(lattice.log_sum(weight)[lattice.last] for lattice, weight in self._lattices(words))])
+
+    def expect(self, words: list[str], expected: np.ndarray) -> None:
+        """Add how often each piece is expected in the words, over all their segmentations."""
+        for lattice, weight in self._lattices(words):
+            whole = lattice.piece >= 0
+            expected += np.bincount(lattice.piece[whole], lattice.shares(weight)[whole], len(expected))
 
 
 def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -140,9 +120,7 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
         speller, expected = Speller(model_file, start), np.zeros(len(start))
         for row in (r for batch in batches for r in batch.to_pylist()):
             counts = np.frombuffer(row["counts"], np.int64)
-            for k, word in enumerate(row["words"].split(" ")):
-                if counts[k] == 1:
-                    speller.expect(word, expected)
+            speller.expect([word for word, count in zip(row["words"].split(" "), counts, strict=True) if count == 1], expected)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(expected), pa.int32()), pa.array(expected[expected > 0])], ["piece", "expected"])
 
     expected = np.exp(start) * PRIOR
@@ -165,7 +143,7 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
             keys, counts = (np.frombuffer(known.column(c)[0].as_buffer(), np.uint64) for c in ("keys", "counts"))
             reply = np.zeros(len(keys) + 1, REPLY)
             reply["count"][:-1] = np.minimum(counts, 2**32 - 1)
-            reply["spelled"][:-1] = [speller.log_probability(w) / math.log(10) for w in known.column("words")[0].as_py().split(" ")]
+            reply["spelled"][:-1] = speller.log_probabilities(known.column("words")[0].as_py().split(" ")) / math.log(10)
         found = []
         for own in (np.frombuffer(k.as_buffer(), np.uint64) for k in table.column("keys")):
             place = np.searchsorted(keys, own)
@@ -178,8 +156,8 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
         _, at, of = np.unique(own.code, return_index=True, return_inverse=True)
         reply = answers(replies, REPLY)
         count, spelled = reply["count"].astype(np.float64), reply["spelled"].astype(np.float64)
-        for k in np.flatnonzero(count == 0):
-            spelled[k] = speller.log_probability(own.data[own.start[at[k]] : own.end[at[k]]].tobytes().decode()) / math.log(10)
+        new = count == 0
+        spelled[new] = speller.log_probabilities([own.data[own.start[i] : own.end[i]].tobytes().decode() for i in at[new]]) / math.log(10)
         whole = np.log10(np.maximum(count - discount, 1e-300) / (train + 1))
         chance = np.logaddexp(whole * math.log(10), (spell_share + spelled) * math.log(10)) / math.log(10)
         sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values[of])])[own.first])

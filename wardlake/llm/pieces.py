@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from wardlake.llm.lattice import PieceTrie, letter_bytes, portions
 from wardlake.llm.words import WordCache, Words, range_codes, ranges, slices, text_bytes
 
 SPACE = "▁"
@@ -50,6 +51,8 @@ class PieceModel:
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
         self.spelled_count = np.array([len(x) for x in spelled], np.int64)
         self.spelled_first = np.cumsum(self.spelled_count) - self.spelled_count
+        self.trie = PieceTrie({x: i for x, (i, _) in self.pieces.items()})
+        self.scores = np.array([model.get_score(i) for i in range(size)])
         self.cache = WordCache(self._best_two, most=2_000_000)
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, list[int]]]:
@@ -90,11 +93,39 @@ class PieceModel:
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in unit[-1 - piece].encode()]
         return ids
 
-    def _best_two(self, units: list[str]) -> tuple[list[list[int]], np.ndarray]:
-        """The best ids of each unit, its best score, and how much worse its second-best segmentation is."""
-        found = [self.n_best(x, 2) for x in units]
-        gaps = [x[0][0] - x[1][0] if len(x) > 1 else np.inf for x in found]
-        return [x[0][1] for x in found], np.array([[x[0][0], gap] for x, gap in zip(found, gaps, strict=True)]).reshape(-1, 2)
+    def _best_two(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best ids of all units one after another, the number of ids of each, and for each its best score and how
+        much worse its second-best segmentation is. These are the first two that ``n_best`` finds: the search goes
+        straight to the start first, and then takes the cheapest step off that path."""
+        found = [self._best_two_at_once(part) for part in portions([x.replace(" ", SPACE) for x in units])]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _best_two_at_once(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lattice = self.trie.lattice(units)
+        weight = np.where(lattice.piece < 0, self.fallback, self.scores[lattice.piece])
+        best = lattice.best(weight)
+        loss = best[lattice.end] - (best[lattice.start] + weight)
+        edge = np.zeros(len(best), np.int64)  # by which a best path comes to each node; the longest of equal ones
+        tied = np.flatnonzero(loss == 0)[::-1]
+        edge[lattice.end[tied]] = tied
+        at, begins, on_path = lattice.last, np.zeros(len(best), bool), np.zeros(len(best), bool)
+        begins[lattice.first] = True
+        while len(at):
+            on_path[at] = True
+            at = lattice.start[edge[at]]
+            at = at[~begins[at]]
+        nodes = np.flatnonzero(on_path)
+        path, unit = edge[nodes], np.searchsorted(lattice.last, nodes)
+        data, size = letter_bytes(lattice.letter[path[lattice.piece[path] < 0]])
+        count = np.ones(len(path), np.int64)
+        count[lattice.piece[path] < 0] = size
+        ids = np.repeat(lattice.piece[path], count)
+        ids[ids < 0] = np.array(self.byte_ids)[data]
+        aside = on_path[lattice.end]
+        aside[path] = False
+        gap = np.full(len(units), np.inf)
+        np.minimum.at(gap, np.searchsorted(lattice.last, lattice.end[aside]), loss[aside])
+        return ids, np.bincount(unit, count, len(units)).astype(np.int64), np.stack([best[lattice.last], gap], axis=1)
 
 
 @cache
@@ -159,16 +190,22 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str, n: int) -> Itera
                 lengths.append(size + at[last] - done)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate(parts)))
         ways = pa.StructArray.from_arrays([pa.array(ranked, pa.float64()), lists], ["score", "ids"])
-        column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(ways_of)]).astype(np.int32)), ways)
-        yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "segmentations"])
+        first = np.concatenate([[0], np.cumsum(ways_of)]).astype(np.int32)
+        column = pa.ListArray.from_arrays(pa.array(first), ways)
+        text = batch.column("text").cast(pa.large_string()).fill_null("")
+        decodes = pc.equal(decode(model, lists.take(pa.array(first[:-1]))), text)
+        yield pa.RecordBatch.from_arrays([*batch.columns, column, decodes], [*batch.schema.names, "segmentations", "decodes"])
 
 
 def encode_pieces(docs: DataFrame, model_file: str, n_best: int = 1) -> DataFrame:
     """``docs`` with ``segmentations``: the ``n_best`` best ones of each whole ``text``, the best first, as structs of
-    ``score`` and ``ids``. A column that already has this name is replaced. A text with fewer segmentations has them all; a null or empty text has one without ids.
+    ``score`` and ``ids``, and ``decodes``: whether the best one decodes to exactly the text. Columns that already have
+    these names are replaced. A text with fewer segmentations has them all; a null or empty text has one without ids,
+    which decodes to the empty text.
     """
-    docs = docs.drop("segmentations")
-    schema = StructType([*docs.schema, StructField("segmentations", DataType.fromDDL("array<struct<score:double,ids:array<int>>>"))])
+    docs = docs.drop("segmentations", "decodes")
+    added = DataType.fromDDL("segmentations array<struct<score:double,ids:array<int>>>, decodes boolean")
+    schema = StructType([*docs.schema, *added])
     return docs.mapInArrow(lambda batches: _encode(batches, model_file, n_best), schema)
 
 

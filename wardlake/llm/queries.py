@@ -62,9 +62,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two best segmentations of each document, and whether the best one decodes to the document's text."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    encoded = pieces.encode_pieces(_table(spark, tables_dir, "documents").select("doc_id", "text"), model, n_best=2)
-    decoded = pieces.decode_pieces(encoded.withColumn("ids", F.col("segmentations")[0]["ids"]), model)
-    return decoded.select("doc_id", "segmentations", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pieces.encode_pieces(docs, model, n_best=2).select("doc_id", "segmentations", "decodes")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,9 @@ class WordEncoder:
         self.bits = 16 if self.tokenizer.get_vocab_size() <= 1 << 16 else 32
         self.cache = WordCache(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> tuple[list[list[int]], np.ndarray]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)], np.zeros((len(words), 0))
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64), np.zeros((len(words), 0))
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows one after another, each row closed by ``end_id``, and the number of ids of each row."""

@@ -114,11 +114,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = 2
 class WordCache:
     """Ids and figures of words that were worked out once, for all tasks of a Python worker.
 
-    ``encode`` takes a list of words and returns the ids of each and a table of figures, a row per word. At most
-    ``most`` words are kept; when they would be more, the cache starts afresh.
+    ``encode`` takes a list of words and returns the ids of all one after another, the number of ids of each, and a
+    table of figures, a row per word. At most ``most`` words are kept; when they would be more, the cache starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[list[list[int]], np.ndarray]], most: int = 1_200_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 1_200_000):
         self.encode, self.most = encode, most
         self._clear()
 
@@ -127,14 +127,13 @@ class WordCache:
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _learn(self, codes: np.ndarray, words: list[str]) -> None:
-        ids, figures = self.encode(words)
-        count = np.array([len(x) for x in ids], np.int32)
+        ids, count, figures = self.encode(words)
         at = np.searchsorted(self.codes, codes)
         self.codes = np.insert(self.codes, at, codes)
         self.first = np.insert(self.first, at, np.cumsum(count, dtype=np.int64) - count + len(self.ids))
         self.count = np.insert(self.count, at, count)
         self.figures = figures if self.figures is None else np.insert(self.figures, at, figures, axis=0)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32, count.sum())])
+        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
 
     def places(self, words: Words) -> np.ndarray:
         """Where the cache has each word; new words are worked out first. Valid until the next call."""

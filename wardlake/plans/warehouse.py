@@ -164,8 +164,8 @@ _VIEW_BUILDERS = {
 def register_views(spark: SparkSession, silver: DataFrame, silver_view: str = "silver") -> list[str]:
     """Publish silver and the thirteen views as temporary views; re-publishing replaces them.
 
-    View names resolve in any letter case. ``fact_admissions`` reads the published ``silver`` and
-    ``dim_patient`` views, so it follows them when they are replaced.
+    View names resolve in any letter case. Each view keeps the silver table it was published with: after silver is
+    replaced, publish again.
     """
     silver.createOrReplaceTempView(silver_view)
     base = spark.table(silver_view)

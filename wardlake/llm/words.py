@@ -37,11 +37,16 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def run_codes(code: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for each run of ``code``, of any length, from prefix sums of a polynomial over all of it."""
+    sums = np.zeros(len(code) + 1, np.uint64)
+    np.cumsum(code * _powers(_BASE, len(code)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(code))[start] + (end - start).astype(np.uint64))
+
+
 def range_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One hash for each byte range, from prefix sums of a polynomial over all bytes."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data))[start] + (end - start).astype(np.uint64))
+    """One hash for each byte range."""
+    return run_codes(_BYTE_CODES[data], start, end)
 
 
 @dataclass

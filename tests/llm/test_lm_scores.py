@@ -4,10 +4,11 @@ import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, prose
-from wardlake.llm.lm_scores import Speller, score_texts, vocabulary_weights
+from wardlake.llm.lm_scores import PRIOR, Speller, score_texts, vocabulary_weights
 from wardlake.llm.pieces import SPACE, load
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -45,3 +46,14 @@ def test_scores(spark):
     assert score_texts(documents(spark, ["a"]).limit(0), F.lit(True), MODEL).count() == 0
 
 
+def test_words_of_copied_texts_teach_spelling(spark):
+    text = prose(3, 300).lower()
+    words = sorted(set(text.split()))
+    found = score_texts(documents(spark, [text, text, "w1w2w3"]), F.col("doc_id") < 3, MODEL).filter("doc_id = 3").first()
+    start = vocabulary_weights(MODEL)
+    expected = np.exp(start) * PRIOR
+    Speller(MODEL, start).expect(words, expected)
+    spelled = Speller(MODEL, np.log(expected / expected.sum())).log_probabilities(["w1w2w3"])[0] / math.log(10)
+    train = 2 * len(text.split()) + 2
+    share = math.log10(0.5 * (len(words) + 1) / (train + 1))  # no word is seen once, so half a count is kept for spelling
+    assert math.isclose(found.score, share + spelled + math.log10(2.5 / (train + 1)), rel_tol=1e-5)

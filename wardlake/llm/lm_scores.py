@@ -3,8 +3,7 @@
 The probability of a word is shared between two ways to write it: whole, by its count in the training texts, and
 spelled with the pieces of an existing subword vocabulary. The spelled part is marginal: all segmentations of the word
 count, added up by a forward recursion over its piece lattice in log space. The vocabulary's scores weigh the pieces
-at first; one expectation step over all words seen once, which are most like those not seen, fits these weights to how
-such words are built.
+at first; one expectation step over the corpus's different words fits these weights to how its words are built.
 Absolute discounting frees the mass for spelling, as much as words seen once and twice suggest.
 """
 
@@ -118,13 +117,12 @@ def score_texts(docs: DataFrame, learn: Column, model_file: str) -> DataFrame:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller, expected = Speller(model_file, start), np.zeros(len(start))
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            counts = np.frombuffer(row["counts"], np.int64)
-            speller.expect([word for word, count in zip(row["words"].split(" "), counts, strict=True) if count == 1], expected)
+        for text in (x for batch in batches for x in batch.column("words").to_pylist()):
+            speller.expect(text.split(" "), expected)
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(expected), pa.int32()), pa.array(expected[expected > 0])], ["piece", "expected"])
 
     expected = np.exp(start) * PRIOR
-    for piece, more in words.select("counts", "words").repartition(1 << bits).mapInArrow(expect, "piece int, expected double").groupBy("piece").agg(F.sum("expected")).collect():
+    for piece, more in words.select("words").repartition(1 << bits).mapInArrow(expect, "piece int, expected double").groupBy("piece").agg(F.sum("expected")).collect():
         expected[piece] += more  # one row per piece of the vocabulary
     weights = np.log(expected / expected.sum())
 

@@ -6,8 +6,9 @@ search from the end backwards uses these scores as its heuristic; as they are ex
 in the order of their scores and no path is followed in vain.
 
 No piece goes on after a space that follows another character, so a text's lattice falls into units, mostly words
-with the space before them. Each different unit is searched once, and a text's N best segmentations are put
-together from those of its units.
+with the space before them. A forward pass over many different units at once finds the best segmentation of each and
+how much worse its second-best one is. For a text's N best segmentations, only the N - 1 units that lose least can
+differ from their best, so only these are searched.
 """
 
 from __future__ import annotations

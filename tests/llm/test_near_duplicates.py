@@ -1,9 +1,10 @@
 import random
+import re
 
 import pytest
 
 from tests.llm.rows import ODD, documents, prose
-from wardlake.llm.near_duplicates import near_duplicates
+from wardlake.llm.near_duplicates import _unseen_pairs, near_duplicates
 
 
 def shingles(text, size):
@@ -45,3 +46,14 @@ def test_components_equal_brute_force(spark, size, percent):
 
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_only_documents_that_may_link_meet(spark):
+    rows = [(d, 100 - d % 3 * 4, d, d % 11, t, d // 2) for d in range(60) for t in (1, 2 + d % 2)]
+    known = spark.createDataFrame(rows, "doc_id long, n long, whole long, place int, token long, component long")
+    may = lambda x, y: 10 * min(x[1], y[1]) >= 9 * max(x[1], y[1]) and 190 * min(x[1] - x[3], y[1] - y[3]) >= 90 * (x[1] + y[1])
+    pairs = _unseen_pairs(known, 90)
+    assert sorted(map(tuple, pairs.collect())) == sorted({(x[0], y[0]) for x in rows for y in rows if x[4] == y[4] and x[5] < y[5] and may(x, y)})
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    documents_meet = [line for line in plan.splitlines() if "Join" in line and "component_x" in line]
+    assert documents_meet and all(re.search(r"n_y#\d+L? = n_y#", line) and re.search(r"place_y#\d+ = place_y#", line) for line in documents_meet)

@@ -110,7 +110,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], counts, size: int, percent: i
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Length and positional filter: what comes before the shared n-gram in both prefixes isn't shared."""
     need = f"{percent} * ({a}.n + {b}.n)"
-    return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) and {100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {need} and {a}.whole <> {b}.whole")
+    return F.expr(f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) and {100 + percent} * least({a}.n - {a}.place, {b}.n - {b}.place) >= {need}")
+
+
+def _unseen_pairs(known: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents in different components that share a prefix n-gram and may link. The filters look at
+    set sizes and places only, so they are applied to the different ones of each n-gram first; documents that they
+    exclude never meet, however many share the n-gram."""
+    kinds = known.groupBy("token", "n", "place").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    ways = kinds.alias("x").join(kinds.alias("y"), F.expr("x.token = y.token and x.low < y.high") & _may_link("x", "y", percent))
+    ways = ways.select("x.token", *(F.col(f"{side}.{c}").alias(f"{c}_{side}") for side in "xy" for c in ("n", "place")))
+    left, right = (known.select("token", "n", "place", "doc_id", "whole", "component").toDF("token", *(f"{c}_{side}" for c in ("n", "place", "doc", "whole", "component"))) for side in "xy")
+    met = left.join(ways, ["token", "n_x", "place_x"]).join(right, ["token", "n_y", "place_y"])
+    return met.filter("component_x < component_y and whole_x <> whole_y").select(F.col("doc_x").alias("a"), F.col("doc_y").alias("b")).distinct()
 
 
 def _compare(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -162,23 +174,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     entries = sets.filter("prefix is not null").select("doc_id", "n", "whole", F.posexplode("prefix").alias("place", "token"))
     step = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)) if percent < 100 else F.col("n")
-    peers = Window.partitionBy("token")
-    entries = store(
-        entries.withColumn("met", F.count("*").over(peers))
-        .filter("met > 1")
-        .withColumn("pivot", F.min(F.struct("doc_id", "n", "whole", "place")).over(Window.partitionBy("token", step)))
-        .drop("met"),
-        "shared-ngrams",
-    )
+    shared = entries.groupBy("token").agg(F.count("*").alias("met")).filter("met > 1").select("token")
+    entries = store(entries.join(shared, "token").withColumn("step", step), "shared-ngrams")
+    pivots = entries.groupBy("token", "step").agg(F.min(F.struct("doc_id", "n", "whole", "place")).alias("pivot"))
     alike = sets.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("b"))
     same = sets.filter("n > 0").join(alike, "whole").filter("doc_id <> b").select("doc_id", "b")
-    first = entries.alias("e").filter("doc_id <> pivot.doc_id").filter(_may_link("pivot", "e", percent)).select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    first = entries.alias("e").join(pivots, ["token", "step"]).filter("doc_id <> pivot.doc_id and whole <> pivot.whole").filter(_may_link("pivot", "e", percent)).select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
     links = store(_linked(docs, sets, first, size, percent).union(same), "near-links")
     tied = components(links)
-    known = entries.drop("pivot").join(tied, F.col("doc_id") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("id")
+    known = entries.drop("step").join(tied, F.col("doc_id") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("id")
     known = store(known, "shared-ngrams")
-    rest = known.alias("x").join(known.alias("y"), F.expr("x.token = y.token and x.component < y.component") & _may_link("x", "y", percent))
-    rest = store(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(), "near-pairs")
+    rest = store(_unseen_pairs(known, percent), "near-pairs")
     more = store(_linked(docs, sets, rest, size, percent), "near-links")
     if not more.isEmpty():
         tied = components(tied.union(more))

@@ -28,7 +28,7 @@ def test_full_age_bands_change_at_each_boundary(spark):
 
 def test_light_age_bands(spark):
     raw = raw_frame(spark, [raw_row(name=f"P{a}", age=a) for a in (34, 35, 59, 60)])
-    got = {r.age: r.age_group for r in clean_light(raw).collect()}
+    got = {r.age: r.Age_Group for r in clean_light(raw).collect()}
     assert got == {34: "Young", 35: "Middle", 59: "Middle", 60: "Senior"}
 
 
@@ -88,7 +88,7 @@ def test_bad_dates_and_negative_stays(spark):
     ])
     rows = {r.patient_name: r.length_of_stay for r in clean_full(raw).collect()}
     assert rows == {"B": 0}
-    light = {r.name: r.length_of_stay for r in clean_light(raw).collect()}
+    light = {r.name: r.Length_of_Stay for r in clean_light(raw).collect()}
     assert light == {"A": -1, "B": 0, "C": None, "D": 3, "E": 3}
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from wardlake import jobs
 
 # Helpers in the jobs module that are building blocks rather than queries.
-_NOT_QUERIES = {"raw_admissions", "silver", "payloads"}
+_NOT_QUERIES = {"raw_admissions", "silver", "payloads", "stays"}
 
 
 def available_queries() -> dict:

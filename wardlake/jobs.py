@@ -1,7 +1,7 @@
 """One entry point per published query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder of Parquet tables named ``<table>.parquet`` (``admissions_raw``,
-``disease_payloads``, ``disease_extract``). Silver-based queries read full-profile silver of the whole raw
+``disease_payloads``, ``disease_extract``, ``hospital_stays``, ``bed_capacity``, ``appointments``). Silver-based queries read full-profile silver of the whole raw
 export, which is written once per session to a fresh folder under ``spark.checkpoint.dir`` and reused while
 the raw input is unchanged; jobs that write put their output in fresh folders there too.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.plans import disease, export, kpis, models, quality, reports, warehouse
+from wardlake.operators.episodes import chain_stays
+from wardlake.plans import disease, export, kpis, models, no_shows, operations, outbreaks, quality, reports, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import input_files, remember, stored_silver, stored_silver_load
 from wardlake.session import application_id, run_dir
@@ -19,6 +20,7 @@ from wardlake.streaming import disease as stream_disease
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.disease import read_disease_extract, read_payloads
 from wardlake.sources.files import table_path
+from wardlake.sources.operations import read_appointments, read_capacity, read_stays
 
 
 def raw_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,6 +254,32 @@ def readmissions_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.readmissions(silver(spark, tables_dir), within_days=30)
 
 
+def outbreak_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a condition's admissions rise well above its last eight."""
+    return outbreaks.outbreak_alerts(silver(spark, tables_dir))
+
+
+# Hospital operations.
+def stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_stays(spark, table_path(tables_dir, "hospital_stays"))
+
+
+def care_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers and overlapping stays of each patient, joined into episodes of care."""
+    return chain_stays(stays(spark, tables_dir))
+
+
+def bed_occupancy_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied share of each hospital's beds per month."""
+    capacity = read_capacity(spark, table_path(tables_dir, "bed_capacity"))
+    return operations.bed_occupancy_rate(stays(spark, tables_dir), capacity)
+
+
+def no_show_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk that a patient misses each coming appointment."""
+    return no_shows.no_show_risk(read_appointments(spark, table_path(tables_dir, "appointments")))
+
+
 # Data quality.
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_profile(raw_admissions(spark, tables_dir))

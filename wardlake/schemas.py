@@ -115,3 +115,42 @@ DISEASE_COUNTS = ("cases", "deaths", "recovered", "active", "population")
 DISEASE_EXTRACT = T.StructType(
     [T.StructField("country", T.StringType())] + [T.StructField(c, T.LongType()) for c in DISEASE_COUNTS]
 )
+
+# The hospitals' own operational tables; ``hospital_id`` and ``patient_id`` mean the same in all of them.
+HOSPITAL_STAYS = T.StructType(
+    [
+        T.StructField("stay_id", T.LongType()),
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("hospital_id", T.LongType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("medical_condition", T.StringType()),
+        T.StructField("admitted_at", T.TimestampNTZType()),
+        T.StructField("discharged_at", T.TimestampNTZType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("billing_amount", T.DoubleType()),
+    ]
+)
+
+BED_CAPACITY = T.StructType(
+    [
+        T.StructField("capacity_id", T.LongType()),
+        T.StructField("hospital_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("beds", T.IntegerType()),
+    ]
+)
+
+APPOINTMENTS = T.StructType(
+    [
+        T.StructField("appointment_id", T.LongType()),
+        T.StructField("patient_id", T.LongType()),
+        T.StructField("hospital_id", T.LongType()),
+        T.StructField("department", T.StringType()),
+        T.StructField("booked_at", T.TimestampNTZType()),
+        T.StructField("scheduled_at", T.TimestampNTZType()),
+        T.StructField("reminder_sent", T.BooleanType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("seen_at", T.TimestampNTZType()),
+    ]
+)

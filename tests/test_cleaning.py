@@ -8,8 +8,16 @@ import logging
 from pyspark.sql import functions as F
 
 from tests.rows import raw_frame, raw_row
-from wardlake.plans.silver import clean_full, clean_light, detect_full_date_pattern, load_silver_full
-from wardlake.schemas import SILVER, SILVER_LIGHT
+from wardlake.plans.silver import (
+    clean_full,
+    clean_light,
+    detect_full_date_pattern,
+    load_silver_from_csv,
+    load_silver_full,
+)
+from wardlake.schemas import RAW_ADMISSIONS, SILVER, SILVER_LIGHT
+from wardlake.sources.admissions import read_admissions
+from wardlake.sources.files import write_csv
 
 
 def test_age_range_is_inclusive(spark):
@@ -132,19 +140,42 @@ def test_bad_column_names_warn_once_each(spark, scratch, caplog):
     assert len(warned) == 3
 
 
+HEADERS = ["Name", "Age", "Gender", "Blood Type", "Medical Condition", "Date of Admission", "Doctor", "Hospital",
+           "Insurance Provider", "Billing Amount", "Room Number", "Admission Type", "Discharge Date", "Medication",
+           "Test Results"]
+
+
 def test_csv_export_with_original_headers_reads_into_the_raw_schema(spark, scratch):
-    from wardlake.operators.cleaning import underscore_columns
-    from wardlake.schemas import RAW_ADMISSIONS
-    from wardlake.sources.admissions import read_admissions
-    from wardlake.sources.files import write_csv
-
-    headers = ["Name", "Age", "Gender", "Blood Type", "Medical Condition", "Date of Admission", "Doctor",
-               "Hospital", "Insurance Provider", "Billing Amount", "Room Number", "Admission Type",
-               "Discharge Date", "Medication", "Test Results"]
-    rows = [raw_row(name=' Ana "Bo", Lind ', billing_amount=12.5), raw_row(name=None, room_number=None)]
-    exported = raw_frame(spark, rows).toDF(*headers)
-    assert underscore_columns(exported).columns[3] == "Blood_Type"
-    write_csv(exported, scratch + "/export")
+    # Made-up names with the characters that a CSV has to quote.
+    rows = [raw_row(name=' Ana "Bo", Lind ', billing_amount=12.5), raw_row(name=None, room_number=None),
+            raw_row(name="two\nlines\r\nand, more", doctor="back\\slash\\", hospital='"', medication="\ttab"),
+            raw_row(name="#1", billing_amount=1.5e9)]
+    write_csv(raw_frame(spark, rows).toDF(*HEADERS), scratch + "/export")
     back = read_admissions(spark, scratch + "/export", fmt="csv")
     assert back.schema == RAW_ADMISSIONS
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_unreadable_numbers_in_a_csv_are_null(spark, scratch):
+    bad = [("n/a", "1e400x", ""), ("12.5", "NaN", "1O1"), (" 40", " -1.5e2 ", "+7"), ("99999999999", "Infinity", "12f")]
+    text = spark.createDataFrame([("p", *row) for row in bad], "Name string, Age string, Billing_Amount string, Room_Number string")
+    full = text.select(*[F.col(c) if c in text.columns else F.lit("").alias(c) for c in (h.replace(" ", "_") for h in HEADERS)])
+    write_csv(full.toDF(*HEADERS).coalesce(1), scratch + "/export")
+    back = read_admissions(spark, scratch + "/export", fmt="csv").collect()
+    assert [(r.age, r.billing_amount, r.room_number) for r in back] == [
+        (None, None, None), (None, None, None), (40, -150.0, 7), (None, None, None)]
+    assert {(r.name, r.gender) for r in back} == {("p", None)}
+
+
+def test_silver_from_a_csv_export_equals_silver_from_the_table(spark, scratch):
+    rows = [raw_row(name="A"), raw_row(name="a "), raw_row(name="B", hospital="line\nbreak", doctor=None), raw_row(age=None)]
+    write_csv(raw_frame(spark, rows).toDF(*HEADERS), scratch + "/export")
+    load = load_silver_from_csv(spark, scratch + "/export", scratch + "/raw", scratch + "/silver")
+    assert sorted(load.table.collect()) == sorted(clean_full(raw_frame(spark, rows)).collect())
+    assert (load.loaded_rows, load.duplicate_rows, load.read_back_rows) == (4, 1, 2)
+
+
+def test_an_age_group_of_a_small_table_is_one_file(spark, scratch):
+    rows = [raw_row(name=f"P{i}", age=i % 90) for i in range(400)]
+    load = load_silver_full(spark, raw_frame(spark, rows).repartition(16), scratch + "/silver")
+    assert len(load.table.inputFiles()) == 5

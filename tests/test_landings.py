@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from wardlake.functions.dates import iso_calendar_date
-from wardlake.plans.disease import disease_daily_extract, disease_snapshot_flatten, fetch_health
+from wardlake.plans.disease import disease_daily_extract, disease_snapshot_flatten, fetch_health, load_response_files
 from wardlake.plans.models import admissions_forecast
 from wardlake.schemas import SILVER
 
@@ -22,6 +22,10 @@ def landing(spark, body):
     [
         ('\n[{"country": "A", "cases": 1}]\r\n', [("A", 1)]),
         ('[{"country": "A", "cases": 1, "cases": 2}, {"country": "B", "cases": "12"}]', [("A", 2), ("B", 12)]),
+        ('[{"country": "A", "cases": 1, "cases": 2}, 5, {"country": "B", "cases": 3}]', [("A", 2), ("B", 3)]),
+        # A repeated key beside a text that looks like an object, and quotes and backslashes in a name.
+        (r'[{"country": "A\"x\\", "cases": 1, "cases": "2"}, "{\"country\": \"Z\"}", null, [1], {}, {"country": "sB", "cases": 2.0}]',
+         [('A"x\\', 2), (None, None), ("sB", None)]),
         ('[{"country": "A", "cases": "12\\n"}]', [("A", None)]),
         ('[{"country": "A", "cases": 1}] [2]', []),
         ('[{"country": "A", "cases": 1}', []),
@@ -35,6 +39,17 @@ def test_bodies(spark, body, expected):
     assert (health.empty, health.unreadable) == (int(body == "[]"), int(not expected and body != "[]"))
 
 
+def test_a_broken_response_file_hides_no_other(spark, scratch):
+    bodies = {7: '[{"country": "A",\n "cases": 1},\n 5, {"country": "B"}]', 8: '[{"country": "C"', 9: "", 10: "[]", 11: '{"country": "D"}'}
+    for number, body in bodies.items():
+        with open(f"{scratch}/2024-response-{number}.json", "w", encoding="utf-8", newline="") as file:
+            file.write(body)
+    loaded = load_response_files(spark, scratch)
+    rows = loaded.rows.orderBy("position").collect()
+    assert [(r.landing_id, r.position, r.country, r.cases) for r in rows] == [(7, 0, "A", 1), (7, 2, "B", None)]
+    assert {r.landing_id for r in loaded.broken.collect()} == {8, 9, 11}
+
+
 def test_country_with_a_newline_stays_one_row(spark, scratch):
     extract = disease_daily_extract(spark, landing(spark, '[{"country": "A\\nB", "cases": 1}]'), scratch + "/extract")
     assert extract.data_rows == 1 and extract.table.first().country == "A\nB"

@@ -44,6 +44,7 @@ from wardlake.schemas import (
     SILVER,
     SILVER_LIGHT,
 )
+from wardlake.sources.admissions import read_admissions
 from wardlake.sources.files import check_column_names, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -82,19 +83,22 @@ def clean_full(
     raw: DataFrame,
     date_pattern: str | None = None,
     observations: Mapping[str, Observation] | None = None,
+    gather_by_age_group: bool = False,
 ) -> DataFrame:
     """Full-profile silver from raw admission records.
 
     ``date_pattern`` skips detection. ``observations`` may hold :class:`Observation` objects named
-    ``loaded``, ``deduplicated``, ``required``, ``age_filtered``, ``dated`` and ``cleaned``; each receives a
+    ``deduplicated``, ``required``, ``age_filtered``, ``dated`` and ``cleaned``; each receives a
     ``rows`` count when an action runs the returned plan, so one write fills them all without re-reading the
-    input.
+    input. ``gather_by_age_group`` brings the rows of an age group together in evenly sized partitions, for a write
+    partitioned by it; that shuffle comes before the counts, so a repeated stage never counts rows twice.
     """
     pattern = date_pattern or detect_full_date_pattern(raw)
-    df = _count(observations, "loaded", raw)
-    df = rename_columns(df, FULL_RENAMES)
-    df = normalize_names(df, NAME_COLUMNS, trim=True)
-    df = _count(observations, "deduplicated", dedup_rows(df))
+    df = rename_columns(raw, FULL_RENAMES)
+    df = dedup_rows(normalize_names(df, NAME_COLUMNS, trim=True)).withColumn("age_group", full_age_group("age"))
+    if gather_by_age_group:
+        df = df.hint("rebalance", "age_group")
+    df = _count(observations, "deduplicated", df)
     df = _count(observations, "required", drop_nulls(df, REQUIRED_COLUMNS))
     df = fill_defaults(df, FILL_DEFAULTS)
     df = _count(observations, "age_filtered", filter_range(df, "age", *AGE_RANGE))
@@ -102,9 +106,7 @@ def clean_full(
     df = _count(observations, "dated", drop_nulls(df, ("admission_date", "discharge_date")))
     df = df.withColumn("length_of_stay", length_of_stay("admission_date", "discharge_date"))
     df = filter_range(df, "length_of_stay", 0, None)
-    df = df.withColumns(
-        {"age_group": full_age_group("age"), "admission_season": season("admission_date")}
-    )
+    df = df.withColumn("admission_season", season("admission_date"))
     return _count(observations, "cleaned", df.select(*SILVER.fieldNames()))
 
 
@@ -147,30 +149,29 @@ def load_silver_full(
     raw: DataFrame,
     path: str,
     date_pattern: str | None = None,
-    partition_by: Sequence[str] = ("age_group",),
 ) -> SilverLoad:
-    """Clean ``raw`` with the full profile, write it to ``path`` partitioned by ``partition_by`` (replacing
-    earlier output) and read it back.
+    """Clean ``raw`` with the full profile, write it to ``path`` partitioned by ``age_group`` (replacing earlier output)
+    and read it back. The number of files follows the bytes in each age group, not the tasks that clean them.
 
     The raw input is read twice at most: once by the date-pattern probe (a few columns, usually a fraction
-    of one partition) and once by the write. Row counts at load, after deduplication, after the age filter
-    and at write are collected by observers during that single write.
+    of one partition) and once by the write. Row counts after deduplication, after the age filter and at write are
+    collected by observers during that single write.
     """
     pattern = date_pattern or detect_full_date_pattern(raw)
     log.info("date pattern: %s", pattern)
-    obs = {k: Observation(k) for k in ("loaded", "deduplicated", "required", "age_filtered", "dated", "cleaned")}
-    silver = clean_full(raw, pattern, obs)
+    obs = {k: Observation(k) for k in ("deduplicated", "required", "age_filtered", "dated", "cleaned")}
+    silver = clean_full(raw, pattern, obs, gather_by_age_group=True)
     bad = check_column_names(silver)
-    write_table(silver, path, partition_by=partition_by, on_bad_names="skip")
+    write_table(silver, path, partition_by=("age_group",), on_bad_names="skip")
     counts = {k: o.get.get("rows", 0) for k, o in obs.items()}
     table = read_table(spark, path, SILVER)
-    read_back = table.count()
+    loaded, read_back = raw.count(), table.count()
     result = SilverLoad(
         table=table,
         path=path,
         date_pattern=pattern,
-        loaded_rows=raw.count(),
-        duplicate_rows=counts["loaded"] - counts["deduplicated"],
+        loaded_rows=loaded,
+        duplicate_rows=loaded - counts["deduplicated"],
         required_rows=counts["required"],
         age_filtered_rows=counts["age_filtered"],
         dated_rows=counts["dated"],
@@ -189,6 +190,13 @@ def load_silver_full(
     return result
 
 
+def load_silver_from_csv(spark: SparkSession, export: str, landed: str, path: str) -> SilverLoad:
+    """Load the hospital's CSV export at ``export`` into full-profile silver at ``path``. The export is parsed once, into
+    a typed raw table at ``landed``, which later loads and data-quality reports can read too."""
+    write_table(read_admissions(spark, export, fmt="csv"), landed)
+    return load_silver_full(spark, read_admissions(spark, landed), path)
+
+
 def load_silver_light(spark: SparkSession, raw: DataFrame, path: str) -> SilverLoad:
     """Clean ``raw`` with the light profile, write it unpartitioned to ``path`` (replacing earlier output)
     and read it back."""

@@ -11,6 +11,7 @@ from tests.rows import raw_frame, raw_row
 from wardlake.plans.disease import disease_snapshot_flatten
 from wardlake.plans.silver import clean_full
 from wardlake.schemas import DISEASE_PAYLOADS
+from wardlake.sources.versions import publish, read_published
 from wardlake.streaming.admissions import daily_counts, ingest_admissions
 from wardlake.streaming.disease import latest_counts, status_windows
 
@@ -114,3 +115,20 @@ def test_history_upserts_survive_restarts_and_late_landings(spark, scratch):
     assert sorted((r.snapshot_date.day, r.cases) for r in got.collect()) == [(2, 20), (3, 26)]
     again = history_upserts(spark, src, scratch + "/history2", scratch + "/ckpt2", max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_a_single_file_is_found_by_its_uri(spark, scratch):
+    _deliver(spark, [raw_row(name="A"), raw_row(name="B")], scratch + "/landing")
+    (file,) = spark.read.parquet(scratch + "/landing").inputFiles()
+    for path in (file, file.removeprefix("file://")):
+        sink = scratch + f"/{len(path)}"
+        assert ingest_admissions(spark, path, sink + "/silver", sink + "/ckpt").count() == 2
+
+
+def test_readers_keep_the_result_they_opened(spark, scratch):
+    assert read_published(spark, scratch + "/numbers", spark.range(0).schema).count() == 0
+    publish(spark.range(3), scratch + "/numbers")
+    opened = read_published(spark, scratch + "/numbers", spark.range(0).schema)
+    publish(spark.range(5), scratch + "/numbers")
+    assert opened.count() == 3
+    assert read_published(spark, scratch + "/numbers", spark.range(0).schema).count() == 5

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
+
 from tests.conftest import assert_rows_match
 from tests.rows import raw_frame, raw_row
-from wardlake.plans import kpis, warehouse
+from wardlake.plans import kpis, reports, warehouse
 from wardlake.plans.export import export_cleaned
 from wardlake.plans.silver import clean_full, load_silver_full
 
@@ -21,15 +25,36 @@ def test_fact_repeats_per_profile_and_drops_unknown_keys(spark):
     assert warehouse.fact_one_per_admission(silver).count() == 2
 
 
-def test_views_resolve_by_name_in_any_case(spark, scratch):
-    raw = raw_frame(spark, [raw_row(name="P"), raw_row(name="R", hospital=None)])
-    loaded = load_silver_full(spark, raw, scratch + "/silver").table
-    names = warehouse.register_views(spark, loaded)
-    assert len(names) == 13
-    assert spark.sql("SELECT count(*) AS n FROM FACT_ADMISSIONS").first().n == 1
-    assert spark.sql("select count(*) as n from Vw_Patients").first().n == 2
+def test_views_are_found_by_name_in_every_session(spark, scratch):
+    first = load_silver_full(spark, raw_frame(spark, [raw_row(name="P"), raw_row(name="R", hospital=None)]), scratch + "/a")
+    assert len(warehouse.register_views(spark, first.path)) == 13
+    other = spark.newSession()
+    assert other.sql("SELECT count(*) AS n FROM FACT_ADMISSIONS").first().n == 1
+    assert other.sql("select count(*) as n from Vw_Patients").first().n == 2
     counts = {r.view_name: r.row_count for r in warehouse.view_row_counts(spark).collect()}
-    assert counts["dim_hospital"] == 2 and counts["vw_admissions"] == 2
+    assert counts["dim_hospital"] == 2 and counts["vw_admissions"] == 2 and counts["fact_admissions"] == 1
+
+    second = load_silver_full(spark, raw_frame(spark, [raw_row(name=n) for n in "XYZ"]), scratch + "/b")
+    warehouse.register_views(spark, second.path)
+    assert {r.patient_name for r in other.table("vw_patients").collect()} == {"X", "Y", "Z"}
+
+
+def test_catalog_views_equal_their_functions(spark):
+    raw = raw_frame(spark, [raw_row(name=f"P{i % 7}", age=i, doctor=None if i % 5 == 0 else f"D{i % 3}", billing_amount=float(i),
+                                    medical_condition="Asthma" if i % 2 else "Flu", discharge_date=f"2024-01-{5 + i % 20:02d}") for i in range(60)])
+    load = load_silver_full(spark, raw, tempfile.mkdtemp(prefix="wardlake-test-") + "/silver")
+    for name in warehouse.register_views(spark, load.path):
+        build = getattr(warehouse, name, None) or getattr(reports, name)
+        view, expected = spark.table(name), build(load.table)
+        assert view.schema.simpleString() == expected.schema.simpleString()
+        assert_rows_match(view.collect(), expected.collect())
+
+
+@pytest.mark.parametrize(("cases", "level"), [(2000, "Normal"), (2001, "Warning"), (5000, "Warning"), (5001, "High Risk")])
+def test_warning_levels_change_above_their_bounds(spark, cases, level):
+    silver = clean_full(raw_frame(spark, [raw_row()])).crossJoin(spark.range(cases)).drop("id")
+    row = reports.vw_early_warning(silver).first()
+    assert (row.total_cases, row.warning_level, row.avg_cost, row.avg_stay) == (cases, level, 100.0, 3.0)
 
 
 def test_measures_and_billing_divisor(spark):
@@ -75,7 +100,7 @@ def test_check_queries_in_sql_over_the_published_views(spark):
     from wardlake import jobs
 
     tables = os.path.join(data_root(), "odd")
-    warehouse.register_views(spark, jobs.silver(spark, tables))
+    jobs.warehouse_views_publish(spark, tables)
     checks = {
         "patient_count": "SELECT COUNT(*) AS total_patients FROM VW_PATIENTS",
         "null_name_count": "SELECT COUNT(*) AS null_names FROM VW_PATIENTS WHERE patient_name IS NULL",

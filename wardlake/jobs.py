@@ -115,8 +115,9 @@ def fact_one_per_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the views over the stored silver table and count each view's rows."""
-    names = warehouse.register_views(spark, silver(spark, tables_dir))
+    """Publish the views over the stored silver table in the catalog and count each view's rows."""
+    stored = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
+    names = warehouse.register_views(spark, stored.path)
     return warehouse.view_row_counts(spark, names)
 
 

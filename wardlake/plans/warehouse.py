@@ -7,11 +7,14 @@ and the defined fact view multiplies rows by counting patient profiles per name
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import date_parts
-from wardlake.plans.reports import vw_early_warning, vw_epidemic_tracking
+from wardlake.plans.reports import HIGH_RISK_ABOVE, WARNING_ABOVE
+from wardlake.schemas import SILVER
 
 ADMISSION_COLUMNS = (
     "patient_name",
@@ -145,46 +148,62 @@ VIEW_NAMES = (
     "fact_admissions",
 )
 
-_VIEW_BUILDERS = {
-    "vw_patients": vw_patients,
-    "vw_hospitals": vw_hospitals,
-    "vw_conditions": vw_conditions,
-    "vw_admissions": vw_admissions,
-    "vw_early_warning": vw_early_warning,
-    "vw_epidemic_tracking": vw_epidemic_tracking,
-    "dim_patient": dim_patient,
-    "dim_doctor": dim_doctor,
-    "dim_hospital": dim_hospital,
-    "dim_condition": dim_condition,
-    "dim_insurance": dim_insurance,
-    "dim_date": dim_date,
+_FACT = ", ".join(FACT_COLUMNS)
+
+# The catalog keeps views as SQL, so this states the functions above once more, over a table named silver.
+VIEW_SQL = {
+    "vw_patients": "SELECT DISTINCT patient_name, age, gender, blood_type, age_group FROM {silver}",
+    "vw_hospitals": "SELECT DISTINCT hospital_name, doctor_name FROM {silver}",
+    "vw_conditions": "SELECT DISTINCT medical_condition, medication_name FROM {silver}",
+    "vw_admissions": f"SELECT {', '.join(ADMISSION_COLUMNS)} FROM {{silver}}",
+    "vw_early_warning": f"""
+        SELECT medical_condition, count(*) AS total_cases, avg(billing_amount) AS avg_cost, avg(length_of_stay) AS avg_stay,
+               CASE WHEN count(*) > {HIGH_RISK_ABOVE} THEN 'High Risk' WHEN count(*) > {WARNING_ABOVE} THEN 'Warning'
+                    ELSE 'Normal' END AS warning_level
+        FROM {{silver}} GROUP BY medical_condition""",
+    "vw_epidemic_tracking": """
+        SELECT medical_condition, admission_season, count(*) AS cases_count, avg(length_of_stay) AS avg_stay
+        FROM {silver} GROUP BY medical_condition, admission_season""",
+    "dim_patient": f"SELECT DISTINCT {', '.join(PATIENT_PROFILE)} FROM {{silver}}",
+    "dim_doctor": "SELECT DISTINCT doctor_name FROM {silver}",
+    "dim_hospital": "SELECT DISTINCT hospital_name FROM {silver}",
+    "dim_condition": "SELECT DISTINCT medical_condition FROM {silver}",
+    "dim_insurance": "SELECT DISTINCT insurance_provider FROM {silver}",
+    "dim_date": """
+        SELECT DISTINCT admission_date AS full_date, year(admission_date) AS year, month(admission_date) AS month,
+               day(admission_date) AS day
+        FROM {silver}""",
+    "fact_admissions": f"""
+        SELECT {_FACT}
+        FROM (SELECT * FROM {{silver}} WHERE doctor_name IS NOT NULL AND hospital_name IS NOT NULL)
+        JOIN (SELECT patient_name, CAST(count(*) AS INT) AS profiles FROM {{database}}.dim_patient GROUP BY patient_name)
+        USING (patient_name) LATERAL VIEW explode(array_repeat(true, profiles)) AS copy""",
 }
 
 
-def register_views(spark: SparkSession, silver: DataFrame, silver_view: str = "silver") -> list[str]:
-    """Publish silver and the thirteen views as temporary views; re-publishing replaces them.
+def register_views(spark: SparkSession, silver_path: str, database: str = "default") -> list[str]:
+    """Publish the silver table stored at ``silver_path`` and the thirteen views over it in the catalog's ``database``,
+    where every session finds them by name, in any letter case.
 
-    View names resolve in any letter case. Each view keeps the silver table it was published with: after silver is
-    replaced, publish again.
-    """
-    silver.createOrReplaceTempView(silver_view)
-    base = spark.table(silver_view)
-    for name, build in _VIEW_BUILDERS.items():
-        build(base).createOrReplaceTempView(name)
-    fact_admissions(spark.table(silver_view), spark.table("dim_patient")).createOrReplaceTempView(
-        "fact_admissions"
-    )
+    The view ``silver`` names the stored table. Publishing another table switches that view, and with it all others."""
+    table = f"{database}.silver_{hashlib.sha256(silver_path.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, silver_path, "parquet", SILVER)
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.silver AS SELECT {', '.join(SILVER.fieldNames())} FROM {table}")
+    for name, select in VIEW_SQL.items():
+        query = select.format(silver=f"{database}.silver", database=database)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
     return list(VIEW_NAMES)
 
 
-def view_row_counts(spark: SparkSession, names=VIEW_NAMES, silver_view: str = "silver") -> DataFrame:
+def view_row_counts(spark: SparkSession, names=VIEW_NAMES, database: str = "default") -> DataFrame:
     """One row per published view: ``view_name`` and the ``row_count`` it returns, from a single job. The fact
     view is counted from profile counts instead of generating its repeated rows."""
 
     def count(name: str) -> DataFrame:
         if name == "fact_admissions":
-            return fact_admissions_count(spark.table(silver_view), spark.table("dim_patient"))
-        return spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+            return fact_admissions_count(spark.table(f"{database}.silver"), spark.table(f"{database}.dim_patient"))
+        return spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
 
     parts = [count(n).select(F.lit(n).alias("view_name"), "row_count") for n in names]
     out = parts[0]

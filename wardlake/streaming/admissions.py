@@ -33,7 +33,8 @@ from wardlake.schemas import (
     SILVER,
 )
 from wardlake.sources.files import read_table
-from wardlake.streaming.common import overwrite_each_batch, read_parquet_stream, run_available
+from wardlake.sources.versions import read_published
+from wardlake.streaming.common import publish_each_batch, read_parquet_stream, run_available
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -44,7 +45,7 @@ def row_digest(df: DataFrame) -> Column:
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
         cols.append(c.alias(f.name))
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*cols)), 256))
 
 
 def clean_stream(raw: DataFrame, date_pattern: str = "yyyy-MM-dd") -> DataFrame:
@@ -113,8 +114,8 @@ def daily_counts(
     counts = silver.groupBy("admission_date", "hospital_name").agg(F.count(F.lit(1)).alias("admissions"))
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_each_batch(counts_path))
+        .foreachBatch(publish_each_batch(counts_path))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_table(spark, counts_path, DAILY_COUNTS)
+    return read_published(spark, counts_path, DAILY_COUNTS)

@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlake.sources.versions import publish
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    found = spark.read.format("binaryFile").load(path).inputFiles()
+    return len(found) == 1 and urlsplit(unquote(found[0])).path == urlsplit(path).path
+
 
 def read_parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files landing under ``path``, oldest first.
 
-    ``path`` is normally a folder; a single file is streamed by watching its folder for that file name.
+    ``path`` is normally a folder; a single file is streamed by watching its folder for that file name. Spark's own
+    listing tells which it is, so it may lie on any file system.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -34,11 +43,11 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def overwrite_each_batch(path: str):
-    """``foreachBatch`` sink for complete-mode aggregations: each batch holds the whole current result, which
-    replaces the table at ``path``. A replayed batch writes the same result again."""
+def publish_each_batch(path: str):
+    """``foreachBatch`` sink for complete-mode aggregations: each batch holds the whole current result, which replaces
+    the one published at ``path``. A replayed batch publishes the same result again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish(batch, path)
 
     return write

@@ -15,8 +15,8 @@ from wardlake.plans.disease import (
 )
 from wardlake.functions.dates import hour_start
 from wardlake.schemas import DISEASE_COUNTS, DISEASE_PAYLOADS
-from wardlake.sources.files import read_table
-from wardlake.streaming.common import overwrite_each_batch, read_parquet_stream, run_available
+from wardlake.sources.versions import read_published
+from wardlake.streaming.common import publish_each_batch, read_parquet_stream, run_available
 
 LATEST = T.StructType(
     [T.StructField("country", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())]
@@ -49,11 +49,11 @@ def latest_counts(
     )
     writer = (
         latest.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_each_batch(latest_path))
+        .foreachBatch(publish_each_batch(latest_path))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_table(spark, latest_path, LATEST)
+    return read_published(spark, latest_path, LATEST)
 
 
 def status_windows(
@@ -71,11 +71,11 @@ def status_windows(
     )
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_each_batch(windows_path))
+        .foreachBatch(publish_each_batch(windows_path))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_table(spark, windows_path, STATUS_WINDOWS)
+    return read_published(spark, windows_path, STATUS_WINDOWS)
 
 
 HISTORY = T.StructType(
@@ -107,8 +107,8 @@ def history_upserts(
     merged = merge_history(history_candidates(explode_countries(usable_landings(landed))))
     writer = (
         merged.writeStream.outputMode("complete")
-        .foreachBatch(overwrite_each_batch(history_path))
+        .foreachBatch(publish_each_batch(history_path))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)
-    return read_table(spark, history_path, HISTORY)
+    return read_published(spark, history_path, HISTORY)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm import decontamination, exact_dedup, language_id, line_dedup, lm_scores, near_duplicates, pieces, repeated_passages, token_files, toxicity
+from wardlake.llm import bit_planes, decontamination, exact_dedup, language_id, line_dedup, lm_scores, near_duplicates, pieces, prefix_trie, repeated_passages, token_files, toxicity, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,20 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = _table(spark, tables_dir, "documents"), _remainder(7) == 2
     scores = lm_scores.score_texts(docs, ~held_out, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of conversations that take up to five first turns from the one that begins their hundred."""
+    base, head = F.col("conv_id") - F.col("conv_id") % 100, F.crc32(F.col("conv_id").cast("string")) % 6
+    return prefix_trie.prefix_trie(_table(spark, tables_dir, "conversations"), base, head, longest_head=5)
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors, in whole numbers."""
+    first = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return bit_planes.cluster_vectors(_table(spark, tables_dir, "embeddings"), first)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from wardlake.functions.dates import iso_calendar_date
-from wardlake.plans.disease import disease_daily_extract, disease_snapshot_flatten, fetch_health, load_response_files
+from wardlake.plans.disease import disease_daily_extract, disease_incidence, disease_snapshot_flatten, fetch_health, load_response_files
 from wardlake.plans.models import admissions_forecast
 from wardlake.schemas import SILVER
 
@@ -67,3 +67,19 @@ def test_flat_history_has_a_flat_forecast(spark, months):
     days = [dt.date(2019 + k // 12, k % 12 + 1, 5) for k in range(months)]
     silver = spark.createDataFrame([tuple((row | {"admission_date": d}).values()) for d in days for _ in range(3)], SILVER)
     assert {round(r.forecast_admissions, 9) for r in admissions_forecast(silver).collect()} == {3.0}
+
+
+def test_incidence_knows_each_day_what_was_fetched_by_then(spark):
+    day = lambda n, hour=9: dt.datetime(2024, 3, n, hour)
+    rows = [(1, dt.datetime(2023, 12, 1), 0, " a", 50, 1000), (2, day(2), 0, "A", 80, None), (3, day(2), 0, "A ", 90, 2000), (3, day(2), 1, "A", None, 0),
+            (4, day(5), 0, "A", 70, None), (5, day(4, 23), 0, "B", 5, None), (6, day(9), 0, None, 1, 1), (7, day(12), 0, "C", 1, 1), (8, day(1), 0, "D", None, 9)]
+    snapshots = spark.createDataFrame(rows, "landing_id long, fetched_at timestamp_ntz, position int, country string, cases long, population long")
+    got = disease_incidence(snapshots, dt.date(2024, 3, 1), dt.date(2024, 3, 10)).orderBy("country", "day").collect()
+    cases = [50, 90, 90, 90, 70, 70, 70, 70, 70, 70]
+    new = [0, 40, 40, 40, 20, 20, 20, 20, -20, -20]
+    # The last population known from the second of March on is 0, so there is no rate.
+    assert [tuple(r) for r in got if r.country == "a"] == [
+        ("a", dt.date(2024, 3, n + 1), cases[n], new[n], 0.0 if n == 0 else None) for n in range(10)]
+    assert [(r.day.day, r.cases, r.new_cases_7d) for r in got if r.country == "b"] == [(n, 5, None) for n in range(4, 11)]
+    assert {r.country for r in got} == {"a", "b"}
+    assert disease_incidence(snapshots.where("position = 0"), dt.date(2024, 3, 2), dt.date(2024, 3, 2)).first().incidence == 2000.0

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_rows_match
 from wardlake.operators.episodes import chain_stays
 from wardlake.plans.no_shows import no_show_risk
-from wardlake.plans.operations import bed_occupancy_rate
+from wardlake.plans.operations import bed_occupancy_rate, inpatient_mortality, patient_experience, revenue_by_department
 from wardlake.plans.outbreaks import outbreak_alerts
-from wardlake.schemas import APPOINTMENTS, BED_CAPACITY, HOSPITAL_STAYS, SILVER
+from wardlake.schemas import APPOINTMENTS, BED_CAPACITY, HOSPITAL_STAYS, SILVER, SURVEYS
 
 START = dt.datetime(2023, 1, 1)
 DAY = dt.timedelta(days=1)
@@ -178,3 +178,30 @@ def test_risks_without_anything_to_learn(spark):
     risks = no_show_risk(frame(spark, APPOINTMENTS, rows), dt.date(2023, 6, 1)).agg(F.min("risk"), F.max("risk")).first()
     assert tuple(risks) == (0.5, 0.5)
     assert no_show_risk(frame(spark, APPOINTMENTS, [])).count() == 0
+
+
+def test_mortality_leaves_unknown_outcomes_out(spark):
+    outcomes = [("Flu", " DIED"), ("Flu", "Discharged home"), ("Flu", None), (None, "Died "), ("Asthma", "Transferred"), ("Obesity", None)]
+    stays = frame(spark, HOSPITAL_STAYS, [{"hospital_id": 1, "medical_condition": c, "outcome": o} for c, o in outcomes])
+    assert {tuple(r) for r in inpatient_mortality(stays).collect()} == {(1, "Flu", 2, 1, 0.5), (1, "Unknown", 1, 1, 1.0), (1, "Asthma", 1, 0, 0.0)}
+
+
+def test_revenue_counts_stays_without_a_bill(spark):
+    bills = [("cardiology", 100.0, 0), (" CARDIOLOGY ", None, 5), ("Cardiology", -40.0, 40), ("internal medicine", None, 0), (None, 7.0, 0)]
+    stays = frame(spark, HOSPITAL_STAYS, [{"department": d, "billing_amount": b, "admitted_at": START + n * DAY} for d, b, n in bills])
+    january, february = dt.date(2023, 1, 1), dt.date(2023, 2, 1)
+    assert {tuple(r) for r in revenue_by_department(stays).collect()} == {
+        ("Cardiology", january, 2, 100.0, 50.0), ("Cardiology", february, 1, -40.0, -40.0),
+        ("Internal Medicine", january, 1, None, None), (None, january, 1, 7.0, 7.0)}
+
+
+def test_experience_takes_the_latest_valid_answer(spark):
+    def visit(i, status, wait=None, month=0):
+        due = START + 31 * month * DAY
+        return {"appointment_id": i, "hospital_id": 1, "scheduled_at": due, "status": status, "arrived_at": due,
+                "seen_at": None if wait is None else due + dt.timedelta(seconds=wait)}
+
+    visits = [visit(1, "completed", 90), visit(2, " NO-SHOW "), visit(3, "Completed", -60), visit(4, None, 30), visit(5, "cancelled", month=1)]
+    answers = [(1, 1, START, 9), (2, 1, START + DAY, 4), (3, 1, START + DAY, 6), (4, 1, START + 2 * DAY, 11), (5, 3, START, None), (6, 4, START, 10), (7, 99, START, 1)]
+    got = patient_experience(frame(spark, APPOINTMENTS, visits), spark.createDataFrame(answers, SURVEYS)).orderBy("month").collect()
+    assert [tuple(r) for r in got] == [(1, dt.date(2023, 1, 1), 3, 1, 1 / 3, 2, 1.0, 2, 8.0), (1, dt.date(2023, 2, 1), 0, 0, None, 0, None, 0, None)]

@@ -1,7 +1,7 @@
 """One entry point per published query, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder of Parquet tables named ``<table>.parquet`` (``admissions_raw``,
-``disease_payloads``, ``disease_extract``, ``hospital_stays``, ``bed_capacity``, ``appointments``). Silver-based queries read full-profile silver of the whole raw
+``disease_payloads``, ``disease_extract``, ``hospital_stays``, ``bed_capacity``, ``appointments``, ``surveys``). Silver-based queries read full-profile silver of the whole raw
 export, which is written once per session to a fresh folder under ``spark.checkpoint.dir`` and reused while
 the raw input is unchanged; jobs that write put their output in fresh folders there too.
 """
@@ -20,7 +20,7 @@ from wardlake.streaming import disease as stream_disease
 from wardlake.sources.admissions import read_admissions
 from wardlake.sources.disease import read_disease_extract, read_payloads
 from wardlake.sources.files import table_path
-from wardlake.sources.operations import read_appointments, read_capacity, read_stays
+from wardlake.sources.operations import read_appointments, read_capacity, read_stays, read_surveys
 
 
 def raw_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,6 +281,19 @@ def no_show_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return no_shows.no_show_risk(read_appointments(spark, table_path(tables_dir, "appointments")))
 
 
+def inpatient_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.inpatient_mortality(stays(spark, tables_dir))
+
+
+def revenue_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return operations.revenue_by_department(stays(spark, tables_dir))
+
+
+def patient_experience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    appointments = read_appointments(spark, table_path(tables_dir, "appointments"))
+    return operations.patient_experience(appointments, read_surveys(spark, table_path(tables_dir, "surveys")))
+
+
 # Data quality.
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_profile(raw_admissions(spark, tables_dir))
@@ -335,6 +348,11 @@ def disease_daily_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disease.daily_new_cases(disease.disease_history(payloads(spark, tables_dir)))
 
 
+def disease_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day incidence of every country and day of 2024."""
+    return disease.disease_incidence(disease_snapshot_flatten(spark, tables_dir))
+
+
 def fetch_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return disease.fetch_health(payloads(spark, tables_dir))
 

@@ -1,4 +1,4 @@
-"""Measures of running a hospital: how full its beds are."""
+"""Measures of running a hospital: full beds, deaths, revenue by department, and what outpatients experience."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import month_start
+from wardlake.functions.names import title_name
+from wardlake.operators.latest import latest_per_key
 from wardlake.operators.occupancy import occupancy_changes
 
 
@@ -68,3 +70,50 @@ def bed_occupancy_rate(
     in_month = F.datediff(F.least(F.add_months("month", 1), F.date_add(F.lit(last), 1)), F.greatest("month", F.lit(first)))
     rate = F.when(F.col("known") == in_month, F.try_divide("occupied_nights", "available_nights"))
     return monthly.select("hospital_id", "month", "occupied_nights", "available_nights", rate.alias("occupancy"))
+
+
+def inpatient_mortality(stays: DataFrame) -> DataFrame:
+    """Share of stays that ended in death, per hospital and condition. Stays whose outcome isn't known are left out."""
+    known = stays.where(F.col("outcome").isNotNull())
+    died = F.lower(F.trim("outcome")) == "died"
+    counts = known.groupBy("hospital_id", F.coalesce("medical_condition", F.lit("Unknown")).alias("medical_condition")).agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if(died).alias("deaths")
+    )
+    return counts.withColumn("mortality", F.col("deaths") / F.col("stays"))
+
+
+def revenue_by_department(stays: DataFrame) -> DataFrame:
+    """Stays, revenue and revenue per stay of each department and month of admission, all hospitals together. Spellings
+    that differ in case or padding are one department. Stays without a bill count in the average, refunds are subtracted,
+    and revenue is NULL where there is no bill at all."""
+    month = month_start(F.to_date("admitted_at")).alias("month")
+    totals = stays.groupBy(title_name("department").alias("department"), month).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("billing_amount").alias("revenue")
+    )
+    return totals.withColumn("avg_billing", F.col("revenue") / F.col("stays"))
+
+
+def patient_experience(appointments: DataFrame, surveys: DataFrame) -> DataFrame:
+    """No-show rate, waiting time and satisfaction per hospital and month of the appointment.
+
+    ``due`` counts kept and missed appointments. A wait counts when the patient was seen after arriving. Of several valid
+    answers (1 to 10) about an appointment the latest counts, ties going to the larger id.
+    """
+    valid = surveys.where(F.col("score").between(1, 10))
+    answers = latest_per_key(valid, ["appointment_id"], ["answered_at", "survey_id"], ["score"])
+    status = F.lower(F.trim("status"))
+    waited = F.timestamp_diff("MICROSECOND", "arrived_at", "seen_at") / 60_000_000
+    monthly = appointments.join(answers, "appointment_id", "left").groupBy(
+        "hospital_id", month_start(F.to_date("scheduled_at")).alias("month")
+    ).agg(
+        F.count_if(status.isin("completed", "no-show")).alias("due"),
+        F.count_if(status == "no-show").alias("no_shows"),
+        F.count_if(waited >= 0).alias("waits"),
+        F.avg(F.when(waited >= 0, waited)).alias("avg_wait_minutes"),
+        F.count("score").alias("answers"),
+        F.avg("score").alias("avg_satisfaction"),
+    )
+    return monthly.select(
+        "hospital_id", "month", "due", "no_shows", F.try_divide("no_shows", "due").alias("no_show_rate"),
+        "waits", "avg_wait_minutes", "answers", "avg_satisfaction",
+    )

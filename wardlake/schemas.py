@@ -154,3 +154,12 @@ APPOINTMENTS = T.StructType(
         T.StructField("seen_at", T.TimestampNTZType()),
     ]
 )
+
+SURVEYS = T.StructType(
+    [
+        T.StructField("survey_id", T.LongType()),
+        T.StructField("appointment_id", T.LongType()),
+        T.StructField("answered_at", T.TimestampNTZType()),
+        T.StructField("score", T.IntegerType()),
+    ]
+)

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import logging
 
+import pytest
+
+from tests.conftest import assert_rows_match
 from tests.rows import raw_frame, raw_row
 from wardlake.plans.silver import clean_full
 from wardlake.schemas import SILVER
+from wardlake.sources import compaction
 from wardlake.sources.files import read_csv, read_table, write_csv, write_table
+from wardlake.sources.versions import publish, read_published
 
 
 def test_empty_partitioned_table_reads_back_with_its_columns(spark, scratch):
@@ -54,3 +59,25 @@ def test_preview_whole_rows_of_a_light_load(spark, scratch):
     table = load_silver_light(spark, raw, scratch + "/light").table
     rows = preview_rows(table, 5, cols=None).collect()
     assert len(rows) == 5 and len(rows[0]) == len(table.columns)
+
+
+def test_compaction_sizes_files_by_bytes(spark, scratch, monkeypatch):
+    for name, size in (("TARGET", 40_000), ("SMALL", 10_000), ("MOST", 80_000)):
+        monkeypatch.setattr(compaction, name, size)
+    rows = spark.range(9000).selectExpr("uuid() as text", "case when id < 8900 then 'many' when id < 8999 then 'few' end as part")
+    publish(rows.unionByName(rows.limit(1)).repartition(30), scratch + "/t", ["part"])
+    before = read_published(spark, scratch + "/t", rows.schema).collect()
+    report = {r.part: r for r in compaction.compact(spark, scratch + "/t", rows.schema, "part").collect()}
+    assert_rows_match(read_published(spark, scratch + "/t", rows.schema).collect(), before)
+    assert sum(r.row_count for r in report.values()) == 9001
+    assert {p: r.files_before for p, r in report.items()} == {"many": 30, "few": pytest.approx(30, abs=3), None: 1}
+    assert 4 < report["many"].files_after < 20 and report["few"].files_after == report[None].files_after == 1
+
+
+def test_a_stopped_compaction_changes_nothing(spark, scratch, monkeypatch):
+    rows = spark.range(50).selectExpr("id", "id % 2 as part")
+    publish(rows.repartition(9), scratch + "/t", ["part"])
+    monkeypatch.setattr(compaction, "switch_to", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        compaction.compact(spark, scratch + "/t", rows.schema, "part")
+    assert_rows_match(read_published(spark, scratch + "/t", rows.schema).collect(), rows.collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.episodes import chain_stays
-from wardlake.plans import disease, export, kpis, models, no_shows, operations, outbreaks, quality, reports, warehouse
+from wardlake.plans import disease, export, kpis, models, no_shows, operations, outbreaks, quality, reports, research, star, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import input_files, remember, stored_silver, stored_silver_load
 from wardlake.session import application_id, run_dir
@@ -114,6 +114,16 @@ def fact_one_per_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.fact_one_per_admission(silver(spark, tables_dir))
 
 
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load silver into a new star schema with integer keys and return its facts with what their keys lead to."""
+    return star.load_star_schema(silver(spark, tables_dir), run_dir(spark, "star_schema")).joined()
+
+
+def research_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De-identified admissions in which every combination of traits fits at least ten patient names."""
+    return research.research_extract(silver(spark, tables_dir))
+
+
 def warehouse_views_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the views over the stored silver table in the catalog and count each view's rows."""
     stored = stored_silver_load(spark, table_path(tables_dir, "admissions_raw"))
@@ -308,6 +318,11 @@ def billing_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.billing_outliers(silver(spark, tables_dir))
 
 
+def incomplete_copy_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw admissions without records that were sent again with a value missing."""
+    return quality.without_incomplete_copies(raw_admissions(spark, tables_dir))
+
+
 def duplicate_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows removed as duplicates."""
     return quality.duplicate_count(raw_admissions(spark, tables_dir))

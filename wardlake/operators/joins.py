@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     stored = df.checkpoint(eager=True)
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, where NULL equals NULL. The result has the keys once."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    joined = left.join(other, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys], how)
+    return joined.drop(*[f"_right_{k}" for k in keys])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from wardlake.schemas import FORBIDDEN_NAME_CHARS
+from wardlake.session import run_dir
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +97,14 @@ def read_table(
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read back, for rows that several later steps need. A lost
+    executor repeats none of the steps before it."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV part files with a header, replacing earlier output; NULL becomes an empty field.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +21,34 @@ from wardlake.sources.files import read_table
 _MARKER = "published_ns long, folder string"
 
 
-def publish(df: DataFrame, path: str) -> None:
-    """Make ``df`` the current result at ``path``."""
+def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as a new result at ``path``, unseen until :func:`switch_to` its folder."""
     folder = f"results/{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{folder}")
-    marker = df.sparkSession.createDataFrame([(time.time_ns(), folder)], _MARKER)
+    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    return folder
+
+
+def switch_to(spark: SparkSession, path: str, folder: str) -> None:
+    """Make a written result the current one at ``path``."""
+    marker = spark.createDataFrame([(time.time_ns(), folder)], _MARKER)
     marker.coalesce(1).write.mode("append").parquet(f"{path}/published")
 
 
-def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current result at ``path``, empty if none was published."""
+def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Make ``df`` the current result at ``path``."""
+    switch_to(df.sparkSession, path, write_result(df, path, partition_by))
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the current result at ``path`` lies, None if none was published."""
     try:
         markers = spark.read.schema(_MARKER).parquet(f"{path}/published")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    folder = markers.agg(F.max_by("folder", "published_ns")).first()[0]
-    return read_table(spark, f"{path}/{folder}", schema)
+        return None
+    return f"{path}/{markers.agg(F.max_by('folder', 'published_ns')).first()[0]}"
+
+
+def read_published(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current result at ``path``, empty if none was published."""
+    folder = current_folder(spark, path)
+    return spark.createDataFrame([], schema) if folder is None else read_table(spark, folder, schema)

@@ -1,7 +1,8 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 A text's features are the n-grams that it has, each scaled by its naive Bayes log-count ratio: how much more often
-toxic training texts have it than others. A logistic regression over the scaled features gives the score.
+toxic training texts have it than others. A logistic regression over the scaled features gives the score. It weighs every
+n-gram of the training texts, under a penalty that leaves those at zero that tell nothing.
 """
 
 from __future__ import annotations
@@ -21,26 +22,28 @@ from wardlake.session import run_dir
 
 SIZES = (4, 5, 6)
 BITS = 20
-#: Labelled texts of each class that the classifier is fitted on, at most (about), and n-grams that it weighs.
-SAMPLE_PER_CLASS = 4000
-FEATURES = 1 << 13
+#: Labelled texts of each class that the classifier is fitted on, at most (about). All their n-grams are weighed.
+SAMPLE_PER_CLASS = 1500
+#: What an n-gram's weight costs in training. A few texts alone can't pay for one.
+PENALTY = 3e-4
+AT_ONCE = 500  # n-grams that join the fit between two looks at all of them
 
 
 @dataclass
 class ToxicityModel:
-    """``weights`` by n-gram slot (0: the n-gram doesn't count) and the ``bias``."""
+    """``weights`` by n-gram slot (0: the n-gram tells nothing) and the ``bias``."""
 
     weights: np.ndarray
     bias: float
 
 
-def present(column: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different n-grams of each text among those that count, as (row, slot), sorted."""
+def present(column: pa.Array, telling: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of each text, as (row, slot), sorted; only those that are ``telling``, if given."""
     code, offsets = characters(column)
     found = []
     for size in SIZES:
         grams = slots(code, size, BITS)
-        at = np.flatnonzero(counts[grams])
+        at = np.arange(len(grams)) if telling is None else np.flatnonzero(telling[grams])
         row = np.searchsorted(offsets, at, "right") - 1
         inside = at + size <= offsets[row + 1]
         found.append((row[inside] << BITS) | grams[at[inside]])
@@ -48,35 +51,52 @@ def present(column: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found >> BITS, found & ((1 << BITS) - 1)
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of either class have each n-gram."""
-    found, docs, every = np.zeros(2 << BITS, np.int32), np.zeros(2, np.int64), np.ones(1 << BITS, bool)
+def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, most=1 << 19):
-        toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
-        row, slot = present(batch.column("text"), every)
-        found += np.bincount((toxic[row] << BITS) | slot, minlength=2 << BITS).astype(np.int32)
-        docs += np.bincount(toxic, minlength=2)
-    yield pa.RecordBatch.from_pylist([{"found": found.tobytes(), "docs": docs.tolist()}], schema=pa.schema([("found", pa.binary()), ("docs", pa.list_(pa.int64()))]))
-
-
-def _features(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        row, slot = present(batch.column("text"), counts)
+        row, slot = present(batch.column("text"))
         first = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(first), pa.array(slot.astype(np.int32)))], ["toxic", "slots"])
 
 
-def _logistic(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, scale: np.ndarray, penalty: float = 1e-3, steps: int = 100) -> tuple[np.ndarray, float]:
-    """Weights of the scaled features by gradient steps with momentum and a rate for each weight (Adam)."""
-    values, w = scale[column], np.zeros(len(scale) + 1)
-    mean, square = np.zeros_like(w), np.zeros_like(w)
-    for k in range(1, steps + 1):
-        outputs = np.bincount(row, values * w[column], len(toxic)) + w[-1]
-        error = (1 / (1 + np.exp(-np.clip(outputs, -30, 30))) - toxic) / len(toxic)
-        gradient = np.append(np.bincount(column, values * error[row], len(scale)) + penalty * w[:-1], error.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        w -= 0.05 * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
-    return w[:-1] * scale, float(w[-1])
+def _sigmoid(outputs: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(outputs, -30, 30)))
+
+
+def _descend(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, scale: np.ndarray, w: np.ndarray, penalty: float, steps: int = 400) -> np.ndarray:
+    """Weights that minimise the mean logistic loss plus ``penalty`` times their absolute sum, by accelerated proximal
+    gradient steps from ``w``. The last weight is the bias, which isn't penalised."""
+    n, size = len(toxic), len(scale)
+    outputs = lambda v: np.bincount(row, (v[:-1] * scale)[column], n) + v[-1]
+    back = lambda error: np.append(scale * np.bincount(column, error[row], size), error.sum()) / n
+    probe = np.ones(size + 1)
+    for _ in range(15):
+        probe = back(outputs(probe / np.linalg.norm(probe)))
+    rate = 3 / np.linalg.norm(probe)  # the loss bends at most a quarter as much as the features' products
+    ahead, momentum = w, 1.0
+    for _ in range(steps):
+        moved = ahead - rate * back(_sigmoid(outputs(ahead)) - toxic)
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate * penalty, 0)
+        after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        ahead, w, momentum = moved + (momentum - 1) / after * (moved - w), moved, after
+    return w
+
+
+def _logistic(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, scale: np.ndarray, penalty: float = PENALTY) -> tuple[np.ndarray, float]:
+    """Weights of the scaled features, most of them zero, and the bias.
+
+    Only features whose weight would leave zero are worked on, the most telling first. After each fit all others are
+    looked at again, until none is left out that would."""
+    n, w, bias, active = len(toxic), np.zeros(len(scale)), float(np.log(toxic.mean() / (1 - toxic.mean()))), np.zeros(len(scale), bool)
+    while True:
+        error = _sigmoid(np.bincount(row, (w * scale)[column], n) + bias) - toxic
+        pull = np.abs(scale * np.bincount(column, error[row], len(scale))) / n
+        added = np.flatnonzero(~active & (pull > 1.02 * penalty))
+        if not len(added):
+            return w * scale, bias
+        active[added[np.argsort(-pull[added])[:AT_ONCE]]] = True
+        worked, inside = np.flatnonzero(active), active[column]
+        fitted = _descend(toxic, row[inside], np.searchsorted(worked, column[inside]), scale[worked], np.append(w[worked], bias), penalty)
+        w[worked], bias = fitted[:-1], float(fitted[-1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
@@ -90,34 +110,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
     path = run_dir(spark, "toxicity-sample")
     docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(marked), "doc_id").select("text", F.col("toxic").cast("int")).write.parquet(path)
     sample = spark.read.parquet(path)
-    found, docs_of = np.zeros((2, 1 << BITS)), np.zeros(2)
-    for part in sample.coalesce(8).mapInArrow(_class_counts, "found binary, docs array<long>").toArrow().to_pylist():
-        found += np.frombuffer(part["found"], np.int32).reshape(2, -1)
-        docs_of += part["docs"]
+    table = spark.read.parquet(path).mapInArrow(_features, "toxic int, slots array<int>").toArrow().combine_chunks()
+    toxic = table["toxic"].to_numpy()
+    docs_of = np.bincount(toxic, minlength=2)
     if docs_of.min() == 0:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -30.0 if docs_of[1] == 0 else 30.0)
-    share = (found + 1) / (docs_of[:, None] + 2)
-    ratio = np.log(share[1] / share[0])
-    spread = np.sqrt(share[1] * (1 - share[1]) / docs_of[1] + share[0] * (1 - share[0]) / docs_of[0])
-    told = np.abs(share[1] - share[0]) / spread  # how surely the classes differ
-    chosen = np.sort(np.argsort(-told)[:FEATURES])
-    counts = np.zeros(1 << BITS, bool)
-    counts[chosen] = True
-    table = sample.mapInArrow(lambda batches: _features(batches, counts), "toxic int, slots array<int>").toArrow()
     own = table["slots"].combine_chunks()
-    row = np.repeat(np.arange(len(own)), own.value_lengths().to_numpy())
-    column = np.searchsorted(chosen, own.flatten().to_numpy())
+    row, slot = np.repeat(np.arange(len(own), dtype=np.int32), own.value_lengths().to_numpy()), own.flatten().to_numpy()
+    found = np.stack([np.bincount(slot[toxic[row] == label], minlength=1 << BITS) for label in (0, 1)])
+    seen = np.flatnonzero(found.sum(axis=0))
+    share = (found[:, seen] + 1) / (docs_of[:, None] + 2)
     weights = np.zeros(1 << BITS, np.float32)
-    weights[chosen], bias = _logistic(table["toxic"].to_numpy(), row, column, ratio[chosen])
+    weights[seen], bias = _logistic(toxic, row, np.searchsorted(seen, slot).astype(np.int32), np.log(share[1] / share[0]))
     return ToxicityModel(weights, bias)
 
 
 def _scored(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    counts = model.weights != 0
+    telling = model.weights != 0
     for batch in slices(batches):
-        row, slot = present(batch.column("text"), counts)
-        outputs = np.bincount(row, model.weights[slot], batch.num_rows) + model.bias
-        yield batch, 1 / (1 + np.exp(-np.clip(outputs, -30, 30)))
+        row, slot = present(batch.column("text"), telling)
+        yield batch, _sigmoid(np.bincount(row, model.weights[slot], batch.num_rows) + model.bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -35,27 +35,38 @@ def _passages(start: np.ndarray, doc: np.ndarray, size: int) -> list[tuple[int,
     return [(at, min(at + step + size - 1, end)) for first, end in found for at in range(first, max(first + 1, end - size + 1), step)]
 
 
+def _as_text(ids: np.ndarray, used: np.ndarray) -> str:
+    """Words as characters: one for each of the words in ``used``, and one that stands for all others."""
+    place = np.minimum(np.searchsorted(used, ids), len(used) - 1)
+    letters = np.where(used[place] == ids, place + 2, 1)
+    letters[letters >= 0xD800] += 0x800  # these code points are no characters
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def locate(words: Words, start: np.ndarray, size: int) -> np.ndarray:
-    """Which words lie in an occurrence of a passage made of the recurring windows that begin at ``start``."""
+    """Which words lie in an occurrence of a passage made of the recurring windows that begin at ``start``.
+
+    Each automaton has letters of its own for the words of its passages. These are few enough for every word to have
+    one, however many different words a text holds."""
     import ahocorasick
 
-    _, letters = np.unique(words.code, return_inverse=True)
-    letters = letters % 1_100_000 + 1
-    letters[letters >= 0xD800] += 0x800  # these code points are no characters
-    text, doc = letters.astype("<u4").tobytes().decode("utf-32-le"), words.doc
-    cover = np.zeros(len(text) + 1, np.int64)
+    _, ids = np.unique(words.code, return_inverse=True)
+    doc, cover = words.doc, np.zeros(len(ids) + 1, np.int64)
     at = 0
     while at < len(words.first) - 1:
         to = max(at + 1, int(np.searchsorted(words.first, words.first[at] + STREAMED, "right")) - 1)
         low, high = words.first[at], words.first[to]
-        patterns = list({text[a:b] for a, b in _passages(start[np.searchsorted(start, low) : np.searchsorted(start, high)], doc, size)})
-        held = np.cumsum([len(p) for p in patterns]) // COMPILED
+        found = _passages(start[np.searchsorted(start, low) : np.searchsorted(start, high)], doc, size)
+        patterns = list({ids[a:b].tobytes(): (a, b) for a, b in found}.values())
+        held = np.cumsum([b - a for a, b in patterns]) // COMPILED
         for part in np.unique(held):
+            own = [patterns[k] for k in np.flatnonzero(held == part)]
+            text = _as_text(ids[low:high], np.unique(np.concatenate([ids[a:b] for a, b in own])))
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for k in np.flatnonzero(held == part):
-                automaton.add_word(patterns[k])
+            for a, b in own:
+                automaton.add_word(text[a - low : b - low])
             automaton.make_automaton()
-            stream = "\0".join(text[a:b] for a, b in zip(words.first[at:to], words.first[at + 1 : to + 1], strict=True))
+            stream = "\0".join(text[a - low : b - low] for a, b in zip(words.first[at:to], words.first[at + 1 : to + 1], strict=True))
             hits = np.array(list(automaton.iter(stream)), np.int64).reshape(-1, 2)
             end = hits[:, 0] + 1
             shift = low - np.arange(to - at)  # the stream has one more letter after each document

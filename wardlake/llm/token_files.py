@@ -39,7 +39,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.bits = 16 if self.tokenizer.get_vocab_size() <= 1 << 16 else 32
         self.cache = WordCache(self._encode_words)
 
@@ -88,8 +87,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     ``base`` (ids in all shards before).
 
     ``folder`` is a URI that every executor can write to. The tokenizer must drop white space. A null text is
-    empty and has the end id only; strings of special tokens in a text are ordinary text. Rows that repeat an id
-    are written one after another. An empty table gives an empty manifest.
+    empty and has the end id only; a special token written out in a text becomes that token, as the tokenizer has it.
+    Rows that repeat an id are written one after another. An empty table gives an empty manifest.
     """
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
@@ -129,7 +128,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
 def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
     """What the files hold of each document: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids_crc32`` (CRC-32 of its ids as little-endian unsigned 32-bit integers). One task reads one shard."""
-    shards = manifest.repartition("shard")
+    last = manifest.agg(F.max("part")).first()[0]
+    shards = manifest if last is None else manifest.repartitionById(last + 1, F.col("part").cast("int"))
     return shards.mapInArrow(lambda batches: _read_shards(batches, folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

@@ -29,5 +29,5 @@ def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x", None, None, 1)] * 3 + [(2, "y", None, None, 1)], SCHEMA)
     assert sorted(r.kept for r in duplicate_groups(docs).collect()) == [False, False, True, True]
     assert sorted(r.doc_id for r in drop_duplicates(docs).collect()) == [1, 2]
-    assert drop_duplicates(docs.withColumn("digest", docs.text).withColumn("run", docs.text)).count() == 2
+    assert drop_duplicates(docs.withColumn("digest", docs.text).withColumn("kept_id", docs.text)).count() == 2
     assert duplicate_groups(docs.limit(0)).count() == 0

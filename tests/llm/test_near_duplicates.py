@@ -2,9 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, prose
-from wardlake.llm.near_duplicates import _unseen_pairs, near_duplicates
+from wardlake.llm.near_duplicates import _unseen_pairs, drop_near_duplicates, near_duplicates
 
 
 def shingles(text, size):
@@ -48,6 +49,13 @@ def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_as_it_was(spark):
+    text = prose(1, 200)
+    docs = documents(spark, [text, "b", text + " end", None, "b", None]).withColumn("kept_id", F.lit("x"))
+    kept = drop_near_duplicates(docs)
+    assert kept.schema == docs.schema and {(r.doc_id, r.kept_id) for r in kept.collect()} == {(i, "x") for i in (1, 2, 4, 6)}
+
+
 def test_only_documents_that_may_link_meet(spark):
     rows = [(d, 100 - d % 3 * 4, d, d % 11, t, d // 2) for d in range(60) for t in (1, 2 + d % 2)]
     known = spark.createDataFrame(rows, "doc_id long, n long, whole long, place int, token long, component long")

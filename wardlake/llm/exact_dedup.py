@@ -81,6 +81,6 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     If a row is repeated with its id and text, one of the repeats stays.
     """
     kept = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    unique = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    unique = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
     repeated = not docs.groupBy("doc_id").count().filter("count > 1").isEmpty()
     return unique.dropDuplicates(["doc_id", "text"]) if repeated else unique

@@ -180,11 +180,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     alike = sets.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("b"))
     same = sets.filter("n > 0").join(alike, "whole").filter("doc_id <> b").select("doc_id", "b")
     first = entries.alias("e").join(pivots, ["token", "step"]).filter("doc_id <> pivot.doc_id and whole <> pivot.whole").filter(_may_link("pivot", "e", percent)).select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    first = store(first.distinct(), "near-pairs")
     links = store(_linked(docs, sets, first, size, percent).union(same), "near-links")
     tied = components(links)
     known = entries.drop("step").join(tied, F.col("doc_id") == F.col("id"), "left").withColumn("component", F.coalesce("component", "doc_id")).drop("id")
     known = store(known, "shared-ngrams")
-    rest = store(_unseen_pairs(known, percent), "near-pairs")
+    compared = first.union(first.select("b", "a"))
+    rest = store(_unseen_pairs(known, percent).join(compared, ["a", "b"], "left_anti"), "near-pairs")
     more = store(_linked(docs, sets, rest, size, percent), "near-links")
     if not more.isEmpty():
         tied = components(tied.union(more))
@@ -195,4 +197,4 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     """``docs`` with one row of each group of near copies (see ``near_duplicates``), the one of the smallest id, all
     columns as they were."""
     kept = near_duplicates(docs, size, percent).filter("component_id <=> doc_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, prose
-from wardlake.llm import blocks
+from wardlake.llm import blocks, repeated_passages
 from wardlake.llm.line_dedup import remove_repeated_lines
 from wardlake.llm.repeated_passages import remove_repeated_passages
 
@@ -29,6 +29,13 @@ def test_passages_equal_brute_force(spark):
     assert remove_repeated_passages(docs.limit(0), size).count() == 0
 
 
+def test_long_texts_without_repeats_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "STREAMED", 50)
+    texts = [" ".join(f"{d}-{i}" for i in range(300)) for d in range(6)] + ["a b c d e"] * 2
+    found = remove_repeated_passages(documents(spark, texts, parts=1), 5).collect()
+    assert {r.doc_id: r.n_removed for r in found} == dict.fromkeys(range(1, 7), 0) | {7: 5, 8: 5}
+
+
 @pytest.mark.parametrize("size", [1, 3, 6, 11])
 def test_lines_equal_brute_force(spark, size):
     line = lambda i: f"line {i}" + " and on" * (i % 4)

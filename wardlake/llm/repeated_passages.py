@@ -29,6 +29,8 @@ def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _passages(start: np.ndarray, doc: np.ndarray, size: int) -> list[tuple[int, int]]:
     """Word ranges of recurring windows that follow each other; a long range is cut so that no window is."""
+    if not len(start):
+        return []
     new = np.flatnonzero((np.diff(start, prepend=-2) != 1) | (np.diff(doc[start], prepend=-1) != 0))
     found = zip(start[new], start[np.append(new[1:], len(start)) - 1] + size, strict=True)
     step = max(PATTERN, 2 * size) - size + 1

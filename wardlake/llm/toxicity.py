@@ -23,7 +23,7 @@ from wardlake.session import run_dir
 SIZES = (4, 5, 6)
 BITS = 20
 #: Labelled texts of each class that the classifier is fitted on, at most (about). All their n-grams are weighed.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 #: What an n-gram's weight costs in training. A few texts alone can't pay for one.
 PENALTY = 3e-4
 AT_ONCE = 500  # n-grams that join the fit between two looks at all of them
@@ -120,8 +120,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
     found = np.stack([np.bincount(slot[toxic[row] == label], minlength=1 << BITS) for label in (0, 1)])
     seen = np.flatnonzero(found.sum(axis=0))
     share = (found[:, seen] + 1) / (docs_of[:, None] + 2)
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[seen], bias = _logistic(toxic, row, np.searchsorted(seen, slot).astype(np.int32), np.log(share[1] / share[0]))
+    place, weights = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.float32)
+    place[seen] = np.arange(len(seen))
+    weights[seen], bias = _logistic(toxic, row, place[slot], np.log(share[1] / share[0]))
     return ToxicityModel(weights, bias)
 
 

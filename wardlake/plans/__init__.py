@@ -9,7 +9,9 @@ quality     NULL profile, rule-by-rule rejections, duplicates, date-format hits,
 disease     landed API responses: snapshots, daily extract, history, new cases, fetch health, mortality
 export      CSV and Parquet copies of silver, read back
 models      length-of-stay model and admissions forecast
-operations  bed occupancy as a share of the beds available
+operations  bed occupancy, mortality, revenue by department, patient experience
+star        the star schema with integer keys, over repeated loads
+research    de-identified admissions
 outbreaks   weeks with unusually many admissions of a condition
 no_shows    the risk of a missed appointment
 sql/        DuckDB reference SQL per query (see reference_sql)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.episodes import chain_stays
-from wardlake.plans import disease, export, kpis, models, no_shows, operations, outbreaks, quality, reports, research, star, warehouse
+from wardlake.plans import discharges, disease, export, infections, kpis, models, no_shows, operations, outbreaks, quality, reports, research, star, warehouse
 from wardlake.plans.silver import load_silver_full, load_silver_light
 from wardlake.plans.store import input_files, remember, stored_silver, stored_silver_load
 from wardlake.session import application_id, run_dir
@@ -291,6 +291,16 @@ def no_show_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return no_shows.no_show_risk(read_appointments(spark, table_path(tables_dir, "appointments")))
 
 
+def readmission_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk that a patient who was discharged is back within 30 days."""
+    return discharges.readmission_risk(stays(spark, tables_dir))
+
+
+def ward_infection_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influenza stays, joined through shared wards and patients who moved on."""
+    return infections.ward_infection_clusters(stays(spark, tables_dir))
+
+
 def inpatient_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return operations.inpatient_mortality(stays(spark, tables_dir))
 

@@ -14,5 +14,7 @@ star        the star schema with integer keys, over repeated loads
 research    de-identified admissions
 outbreaks   weeks with unusually many admissions of a condition
 no_shows    the risk of a missed appointment
+discharges  the risk that a discharged patient is soon back
+infections  clusters of infectious stays through shared wards and moved patients
 sql/        DuckDB reference SQL per query (see reference_sql)
 """

@@ -16,26 +16,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.words import NOT_ALPHANUMERIC, Words, slices, split_words
+from wardlake.llm.words import NOT_ALPHANUMERIC, Words, ranges, run_codes, slices, split_words
+from wardlake.operators.components import store
 
 WINDOW = 13
-#: Benchmark text in one search table. More text is searched in further passes, each with a table of this size.
-TABLE_BYTES = 32 << 20
+#: Benchmark text in one search table, which takes some 35 times as much of the driver's memory to build. More text is
+#: searched in further passes, each with a table of this size.
+TABLE_BYTES = 16 << 20
 CURSORS = 4096
 
 
 @dataclass
 class SearchTable:
-    """Windows of one length: ``shift`` by block slot; windows sorted by the slot of their last block, with the
-    bucket of slot s at ``bucket[s]`` up to ``bucket[s + 1]``; window i occurs in ``items[item_of[i]:item_of[i+1]]``."""
+    """Windows of one length over the benchmark's words, ``code``. Window i begins at ``windows[i]``, its last block has
+    slot ``last[i]`` (in ascending order), and it occurs in ``items[item_of[i]:item_of[i + 1]]``. ``shift`` tells for each
+    slot how far a block in it is from the end of a window at least."""
 
     size: int
     block: int
+    code: np.ndarray
     shift: np.ndarray
-    bucket: np.ndarray
-    windows: np.ndarray
-    items: np.ndarray
-    item_of: np.ndarray
+    windows: np.ndarray = None
+    last: np.ndarray = None
+    items: np.ndarray = None
+    item_of: np.ndarray = None
 
     def slots(self, code: np.ndarray) -> np.ndarray:
         """Slot of the block that ends at each word."""
@@ -43,33 +47,39 @@ class SearchTable:
         return (mixed >> np.uint64(64 - len(self.shift).bit_length() + 1)).astype(np.int64)
 
 
-def _table(size: int, windows: np.ndarray, items: np.ndarray) -> SearchTable:
-    block = min(2, size)
-    windows, at = np.unique(windows, axis=0, return_inverse=True)
-    pairs = np.unique(np.stack([at.ravel(), items], axis=1), axis=0)
-    bits = max(12, int(windows.size).bit_length() + 2)
-    table = SearchTable(size, block, np.full(1 << bits, size - block + 1, np.int32), None, None, None, None)
-    slots = np.stack([table.slots(w) for w in windows])
-    for end in range(block - 1, size):
-        np.minimum.at(table.shift, slots[:, end], size - 1 - end)
-    order = np.argsort(slots[:, -1], kind="stable")
-    rank = np.argsort(order)
-    pairs = pairs[np.argsort(rank[pairs[:, 0]], kind="stable")]
-    table.windows, table.items = windows[order], pairs[:, 1]
-    table.bucket = np.searchsorted(slots[order, -1], np.arange((1 << bits) + 1))
-    table.item_of = np.searchsorted(rank[pairs[:, 0]], np.arange(len(windows) + 1))
+def _table(size: int, code: np.ndarray, start: np.ndarray, item: np.ndarray) -> SearchTable:
+    """The table of the windows that begin at ``start``, each in its ``item``. Equal windows are kept once."""
+    block, bits = min(2, size), max(12, len(start).bit_length() + 4)
+    table = SearchTable(size, block, code, np.full(1 << bits, size - block + 1, np.uint8))
+    _, at, window = np.unique(run_codes(code, start, start + size), return_index=True, return_inverse=True)
+    slots, start = table.slots(code), start[at]
+    for end in range(block - 1, size):  # shifts fall, so the smallest one stays
+        table.shift[slots[start + end]] = size - 1 - end
+    last = slots[start + size - 1]
+    order = np.argsort(last, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    pairs = np.unique(rank[window] * (int(item.max()) + 1) + item)
+    of, items = np.divmod(pairs, int(item.max()) + 1)
+    table.windows, table.last, table.items = start[order], last[order], items
+    table.item_of = np.searchsorted(of, np.arange(len(order) + 1))
     return table
 
 
 def build_tables(texts: pa.Array, window: int = WINDOW) -> list[SearchTable]:
-    """One search table per window length; items are numbered by their place in ``texts``."""
-    words = split_words(texts, NOT_ALPHANUMERIC, lower=True)
-    found: dict[int, list[tuple[np.ndarray, int]]] = {}
-    for item, count in enumerate(words.counts):
-        code, size = words.code[words.first[item] : words.first[item + 1]], min(window, int(count))
-        if size:
-            found.setdefault(size, []).extend((w, item) for w in np.lib.stride_tricks.sliding_window_view(code, size))
-    return [_table(size, np.stack([w for w, _ in x]), np.array([i for _, i in x])) for size, x in sorted(found.items())]
+    """One search table per window length, all over the same words; items are numbered by their place in ``texts``."""
+    parts = [
+        split_words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
+        for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]))
+    ]
+    code = np.concatenate([np.zeros(0, np.uint64), *[p.code for p in parts]])
+    counts = np.concatenate([np.zeros(0, np.int64), *[p.counts for p in parts]])
+    first, sizes, tables = np.cumsum(counts) - counts, np.minimum(counts, window), []
+    for size in np.unique(sizes[sizes > 0]):
+        items = np.flatnonzero(sizes == size)
+        n_windows = counts[items] - size + 1
+        tables.append(_table(int(size), code, ranges(first[items], n_windows), np.repeat(items, n_windows)))
+    return tables
 
 
 def _expand(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,10 +105,10 @@ def search(table: SearchTable, words: Words) -> tuple[np.ndarray, np.ndarray]:
     end = np.concatenate(ends) if ends else np.zeros(0, np.int64)
     first_of_doc = words.first[np.searchsorted(words.first, end, "right") - 1]
     end = end[end - table.size + 1 >= first_of_doc]  # a window lies in one document
-    owner, window = _expand(table.bucket[slots[end]], table.bucket[slots[end] + 1])
+    owner, window = _expand(*(np.searchsorted(table.last, slots[end], side) for side in ("left", "right")))
     start = end[owner] - table.size + 1
     for k in range(table.size):
-        same = words.code[start + k] == table.windows[window, k]
+        same = words.code[start + k] == table.code[table.windows[window] + k]
         start, window = start[same], window[same]
     return start, window
 
@@ -151,7 +161,11 @@ def _marked(docs: DataFrame, benchmark: DataFrame, keep: list[str], window: int,
     """``doc`` (a struct of the columns to ``keep``), ``text`` and what all parts of the benchmark find in it."""
     found = docs.select(F.struct(*keep).alias("doc"), "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items"))
     schema, context = found.schema, docs.sparkSession.sparkContext
+    part = None
     for ids, texts in _parts(benchmark, table_bytes):
+        if part:  # finish the pass before, so that no task holds two tables
+            found = store(found, "benchmark-hits")
+            part.unpersist()
         part = context.broadcast((build_tables(pa.array(texts, pa.string()), window), ids))
         found = found.mapInArrow(lambda batches, part=part: _mark(*part.value, batches), schema)
     return found

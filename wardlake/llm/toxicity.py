@@ -27,6 +27,7 @@ SAMPLE_PER_CLASS = 1000
 #: What an n-gram's weight costs in training. A few texts alone can't pay for one.
 PENALTY = 3e-4
 AT_ONCE = 500  # n-grams that join the fit between two looks at all of them
+BLOCK = 1 << 20  # pairs of text and n-gram that are added up at a time, to keep copies of them small
 
 
 @dataclass
@@ -62,12 +63,20 @@ def _sigmoid(outputs: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(outputs, -30, 30)))
 
 
+def _sums(to: np.ndarray, of: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, the sum of ``values[of[i]]`` over all i with that place in ``to[i]``."""
+    sums = np.zeros(size)
+    for at in range(0, len(to), BLOCK):
+        sums += np.bincount(to[at : at + BLOCK], values[of[at : at + BLOCK]], size)
+    return sums
+
+
 def _descend(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, scale: np.ndarray, w: np.ndarray, penalty: float, steps: int = 400) -> np.ndarray:
     """Weights that minimise the mean logistic loss plus ``penalty`` times their absolute sum, by accelerated proximal
     gradient steps from ``w``. The last weight is the bias, which isn't penalised."""
     n, size = len(toxic), len(scale)
-    outputs = lambda v: np.bincount(row, (v[:-1] * scale)[column], n) + v[-1]
-    back = lambda error: np.append(scale * np.bincount(column, error[row], size), error.sum()) / n
+    outputs = lambda v: _sums(row, column, v[:-1] * scale, n) + v[-1]
+    back = lambda error: np.append(scale * _sums(column, row, error, size), error.sum()) / n
     probe = np.ones(size + 1)
     for _ in range(15):
         probe = back(outputs(probe / np.linalg.norm(probe)))
@@ -88,8 +97,8 @@ def _logistic(toxic: np.ndarray, row: np.ndarray, column: np.ndarray, scale: np.
     looked at again, until none is left out that would."""
     n, w, bias, active = len(toxic), np.zeros(len(scale)), float(np.log(toxic.mean() / (1 - toxic.mean()))), np.zeros(len(scale), bool)
     while True:
-        error = _sigmoid(np.bincount(row, (w * scale)[column], n) + bias) - toxic
-        pull = np.abs(scale * np.bincount(column, error[row], len(scale))) / n
+        error = _sigmoid(_sums(row, column, w * scale, n) + bias) - toxic
+        pull = np.abs(scale * _sums(column, row, error, len(scale))) / n
         added = np.flatnonzero(~active & (pull > 1.02 * penalty))
         if not len(added):
             return w * scale, bias
@@ -117,12 +126,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAM
         return ToxicityModel(np.zeros(1 << BITS, np.float32), -30.0 if docs_of[1] == 0 else 30.0)
     own = table["slots"].combine_chunks()
     row, slot = np.repeat(np.arange(len(own), dtype=np.int32), own.value_lengths().to_numpy()), own.flatten().to_numpy()
-    found = np.stack([np.bincount(slot[toxic[row] == label], minlength=1 << BITS) for label in (0, 1)])
+    found = np.stack([_sums(slot, row, (toxic == label).astype(float), 1 << BITS) for label in (0, 1)])
     seen = np.flatnonzero(found.sum(axis=0))
     share = (found[:, seen] + 1) / (docs_of[:, None] + 2)
     place, weights = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.float32)
     place[seen] = np.arange(len(seen))
-    weights[seen], bias = _logistic(toxic, row, place[slot], np.log(share[1] / share[0]))
+    column = place[slot]
+    del table, own, slot
+    weights[seen], bias = _logistic(toxic, row, column, np.log(share[1] / share[0]))
     return ToxicityModel(weights, bias)
 
 

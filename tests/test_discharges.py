@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_rows_match
@@ -120,6 +121,14 @@ def test_risks_beat_the_average_and_use_nothing_from_later(spark):
     assert {e: again[e] for e in settled} == pytest.approx({e: risks[e] for e in settled})
 
 
+def test_risks_after_the_session_observed_a_load(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    risks = readmission_risk(frame(spark, HOSPITAL_STAYS, list(returning_patients(60)))).collect()
+    assert len({r.risk for r in risks}) > 1
+
+
 def test_deaths_and_open_stays_have_no_risk(spark):
     late = dt.datetime(2024, 8, 1)
     rows = [{"stay_id": i, "patient_id": i, "admitted_at": late, "discharged_at": end, "outcome": outcome}

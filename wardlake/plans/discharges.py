@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.chains import chain_rows
 from wardlake.operators.components import store
 from wardlake.operators.episodes import stay_end
+from wardlake.session import run_dir
 
 # Days added to a patient's time on record, so that a first episode doesn't look like one of many.
 RECORD_PRIOR_DAYS = 90
@@ -86,5 +87,9 @@ def readmission_risk(stays: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1), wi
     if readmitted in (0, total):
         return scored.select(*key, F.lit((readmitted + 1) / (total + 2)).alias("risk"))
     hasher = FeatureHasher(inputCols=[*NUMBERS, *LABELS], outputCol="features", numFeatures=1 << 12)
-    model = Pipeline(stages=[hasher, LogisticRegression(labelCol="back", regParam=0.01)]).fit(past)
-    return model.transform(scored).select(*key, vector_to_array("probability")[1].alias("risk"))
+    fitted = Pipeline(stages=[hasher, LogisticRegression(labelCol="back", regParam=0.01)]).fit(past)
+    # A fitted model also holds its training summary and with it the session, which can't be sent to tasks once the session
+    # has counted rows with an Observation. The saved model has no summary.
+    path = run_dir(stays.sparkSession, "discharge-model")
+    fitted.save(path)
+    return PipelineModel.load(path).transform(scored).select(*key, vector_to_array("probability")[1].alias("risk"))

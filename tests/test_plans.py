@@ -43,6 +43,12 @@ def test_row_rules_reach_the_raw_scan(spark):
     assert "GreaterThanOrEqual(age,0)" in plan and "LessThanOrEqual(age,120)" in plan
 
 
+def test_a_load_brings_copies_and_age_groups_together_in_one_shuffle(spark):
+    raw = raw_frame(spark, [raw_row(age=10), raw_row(age=70)])
+    tree = _plan(clean_full(raw, "yyyy-MM-dd", gather_by_age_group=True)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1 and tree.index("HashAggregate") < tree.index("Exchange") > tree.rindex("HashAggregate")
+
+
 def test_stored_silver_prunes_age_group_partitions(spark, scratch):
     raw = raw_frame(spark, [raw_row(name="A", age=10), raw_row(name="B", age=70)])
     table = load_silver_full(spark, raw, scratch + "/silver").table

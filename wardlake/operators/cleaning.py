@@ -30,10 +30,28 @@ def normalize_names(df: DataFrame, cols: Iterable[str], trim: bool = True) -> Da
 def dedup_rows(df: DataFrame) -> DataFrame:
     """Keep one row of each set of rows equal in every column, NULLs comparing equal.
 
-    Planned as a hash aggregate on all columns with a map-side partial step, so copies that share a task
-    collapse before the shuffle; the whole row is the key, so one busy hospital or patient cannot skew it.
+    Rows are dealt out by all their columns first, so one busy hospital or patient cannot skew it. Comparing them before
+    that would make each task hold nearly all rows that it reads, as few have a copy, and spill them.
     """
-    return df.dropDuplicates()
+    return df.repartition(*df.columns).dropDuplicates()
+
+
+def row_hash(df: DataFrame) -> list[Column]:
+    """128 bits in two columns that are the same for equal rows only, NULLs comparing equal. Hashing skips NULLs, so
+    where they are is hashed too."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
+def deal_evenly(df: DataFrame, column: str, pieces: Mapping[str | None, int], lot: Column) -> DataFrame:
+    """Give each value of ``column`` as many partitions of its own as ``pieces`` says, and deal its rows among them by the
+    whole number ``lot``."""
+    place, count, total = F.lit(0), F.lit(1), 0
+    for value, n in pieces.items():
+        here = F.col(column).eqNullSafe(F.lit(value))
+        place, count = F.when(here, total).otherwise(place), F.when(here, n).otherwise(count)
+        total += n
+    return df.withColumn("_piece", (place + F.pmod(lot, count)).cast("int")).repartitionById(max(total, 1), "_piece")
 
 
 def not_null(cols: Iterable[str]) -> Column:

@@ -22,6 +22,7 @@ from wardlake.functions.bands import full_age_group, light_age_group, season
 from wardlake.functions.dates import iso_calendar_date
 from wardlake.functions.names import title_name
 from wardlake.operators.cleaning import (
+    deal_evenly,
     dedup_rows,
     detect_date_pattern,
     drop_nulls,
@@ -33,6 +34,7 @@ from wardlake.operators.cleaning import (
     not_null,
     parse_dates,
     rename_columns,
+    row_hash,
 )
 from wardlake.schemas import (
     AGE_RANGE,
@@ -49,6 +51,9 @@ from wardlake.sources.files import check_column_names, read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# Rows that a task of a load compares and writes: some hundred MB of memory, and a file of about 30 MB.
+PARTITION_ROWS = 1_000_000
+
 # Raw columns that decide whether a row can reach silver before its dates are parsed.
 _RAW_REQUIRED = tuple({v: k for k, v in FULL_RENAMES.items()}.get(c, c) for c in REQUIRED_COLUMNS)
 
@@ -90,14 +95,21 @@ def clean_full(
     ``date_pattern`` skips detection. ``observations`` may hold :class:`Observation` objects named
     ``deduplicated``, ``required``, ``age_filtered``, ``dated`` and ``cleaned``; each receives a
     ``rows`` count when an action runs the returned plan, so one write fills them all without re-reading the
-    input. ``gather_by_age_group`` brings the rows of an age group together in evenly sized partitions, for a write
-    partitioned by it; that shuffle comes before the counts, so a repeated stage never counts rows twice.
+    input. ``gather_by_age_group`` gives each partition rows of one age group only, for a write partitioned by it. Copies
+    have the same age, so the shuffle that brings them together does this too; it comes before the counts, so a repeated
+    stage never counts rows twice.
     """
     pattern = date_pattern or detect_full_date_pattern(raw)
     df = rename_columns(raw, FULL_RENAMES)
-    df = dedup_rows(normalize_names(df, NAME_COLUMNS, trim=True)).withColumn("age_group", full_age_group("age"))
+    df = normalize_names(df, NAME_COLUMNS, trim=True)
     if gather_by_age_group:
-        df = df.hint("rebalance", "age_group")
+        lot = row_hash(df)[0]
+        df = df.withColumn("age_group", full_age_group("age"))
+        sizes = df.groupBy("age_group").count().collect()
+        df = deal_evenly(df, "age_group", {r["age_group"]: -(-r["count"] // PARTITION_ROWS) for r in sizes}, lot)
+        df = df.dropDuplicates().drop("_piece")
+    else:
+        df = dedup_rows(df).withColumn("age_group", full_age_group("age"))
     df = _count(observations, "deduplicated", df)
     df = _count(observations, "required", drop_nulls(df, REQUIRED_COLUMNS))
     df = fill_defaults(df, FILL_DEFAULTS)

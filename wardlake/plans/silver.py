@@ -124,10 +124,10 @@ def clean_full(
 
 def clean_light(raw: DataFrame) -> DataFrame:
     """Light-profile silver: raw column names, the patient name title-cased without trimming, whole-row
-    deduplication, then every row with a NULL anywhere removed. The stay is read from ISO calendar dates and
+    deduplication, and every row with a NULL anywhere removed. The stay is read from ISO calendar dates and
     is NULL (the row stays) when either date is not one; negative stays and any age stay; dates stay text."""
     df = raw.withColumn("name", title_name("name", trim=False))
-    df = drop_nulls(dedup_rows(df))
+    df = dedup_rows(drop_nulls(df))
     df = df.withColumns(
         {
             "Length_of_Stay": F.datediff(

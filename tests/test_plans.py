@@ -7,6 +7,7 @@ import contextlib
 import io
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,12 @@ def test_a_load_brings_copies_and_age_groups_together_in_one_shuffle(spark):
     assert tree.count("Exchange") == 1 and tree.index("HashAggregate") < tree.index("Exchange") > tree.rindex("HashAggregate")
 
 
+@pytest.mark.parametrize("count", [rejection_counts])
+def test_counts_of_copies_shuffle_hashes_only(spark, count):
+    dealt_by = re.findall(r"hashpartitioning\((.*)\)", _plan(count(raw_frame(spark, [raw_row()]))))
+    assert dealt_by and all("_hash1" in keys and "name" not in keys for keys in dealt_by)
+
+
 def test_stored_silver_prunes_age_group_partitions(spark, scratch):
     raw = raw_frame(spark, [raw_row(name="A", age=10), raw_row(name="B", age=70)])
     table = load_silver_full(spark, raw, scratch + "/silver").table

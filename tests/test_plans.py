@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_rows_match, data_root
 from tests.rows import raw_frame, raw_row
 from wardlake import jobs
-from wardlake.plans.quality import REJECTION_RULES, duplicate_count, rejection_counts
+from wardlake.plans.quality import REJECTION_RULES, date_format_hits, duplicate_count, rejection_counts
 from wardlake.plans.silver import clean_full, load_silver_full
 
 PLAN_QUERIES = [
@@ -50,7 +50,7 @@ def test_a_load_brings_copies_and_age_groups_together_in_one_shuffle(spark):
     assert tree.count("Exchange") == 1 and tree.index("HashAggregate") < tree.index("Exchange") > tree.rindex("HashAggregate")
 
 
-@pytest.mark.parametrize("count", [rejection_counts, duplicate_count])
+@pytest.mark.parametrize("count", [rejection_counts, duplicate_count, date_format_hits])
 def test_counts_of_copies_shuffle_hashes_only(spark, count):
     dealt_by = re.findall(r"hashpartitioning\((.*)\)", _plan(count(raw_frame(spark, [raw_row()]))))
     assert dealt_by and all("_hash1" in keys and "name" not in keys for keys in dealt_by)

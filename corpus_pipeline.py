@@ -40,9 +40,14 @@ def remove_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's piece ids in place of its text, and whether they decode to exactly that text."""
+    """Each document's two best segmentations in place of its text: ``ids`` and ``score`` of the best one, the next one in
+    ``alternatives`` for training on varied segmentations, and whether the best one decodes to exactly the text."""
     model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    return encode_pieces(docs, model).withColumn("ids", F.col("segmentations")[0]["ids"]).drop("segmentations", "text")
+    best = F.col("segmentations")[0]
+    encoded = encode_pieces(docs, model, n_best=2).withColumns(
+        {"ids": best["ids"], "score": best["score"], "alternatives": F.slice("segmentations", 2, 1)}
+    )
+    return encoded.drop("segmentations", "text")
 
 
 STAGES = [

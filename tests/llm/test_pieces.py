@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.rows import ODD, documents, prose
 from wardlake.llm.pieces import SPACE, decode_pieces, encode_pieces, load
 
@@ -47,3 +48,11 @@ def test_round_trip(spark):
     rows = decode_pieces(encoded, MODEL).collect()
     assert len(rows) > 2 * len(ODD) and all(r.decoded == (r.text or "") for r in rows)
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_corpus_encoding_keeps_the_two_best_segmentations(spark):
+    docs = documents(spark, ["the cat sat", "10 10 10", "o", None])
+    expected = {r.doc_id: r.segmentations for r in encode_pieces(docs, MODEL, n_best=2).collect()}
+    got = corpus_pipeline.encode(spark, docs, "").collect()
+    assert {r.doc_id: [(r.score, r.ids), *map(tuple, r.alternatives)] for r in got} == {k: [*map(tuple, v)] for k, v in expected.items()}
+    assert sum(len(r.alternatives) for r in got) >= 2

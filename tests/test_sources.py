@@ -10,7 +10,7 @@ from tests.conftest import assert_rows_match
 from tests.rows import raw_frame, raw_row
 from wardlake.plans.silver import clean_full
 from wardlake.schemas import SILVER
-from wardlake.sources import compaction
+from wardlake.sources import compaction, files
 from wardlake.sources.files import read_csv, read_table, write_csv, write_table
 from wardlake.sources.versions import publish, read_published
 
@@ -38,6 +38,13 @@ def test_csv_keeps_empty_text_apart_from_null(spark, scratch):
     assert back.collect() == df.collect()
 
 
+def test_csv_files_have_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    write_csv(spark.range(35).coalesce(1), scratch + "/csv")
+    copy = read_csv(spark, scratch + "/csv", multi_line=True)
+    assert len(copy.inputFiles()) == 4 and copy.count() == 35
+
+
 def test_inferred_csv_types(spark, scratch):
     df = spark.createDataFrame([("A", 10, 2.5)], "country string, cases bigint, rate double")
     write_csv(df, scratch + "/c")

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_rows_match
 from tests.rows import raw_frame, raw_row
+from wardlake.plans import star as star_schema
 from wardlake.plans.research import TRAITS, research_extract
 from wardlake.plans.silver import clean_full
 from wardlake.plans.star import DIMENSIONS, KEYS, load_star_schema
@@ -44,6 +47,26 @@ def test_every_admission_keeps_its_values_and_keys_stay(spark, scratch):
     assert later.facts.count() == more.count()
 
 
+def test_values_that_share_a_hash_have_keys_of_their_own(spark, scratch, monkeypatch):
+    monkeypatch.setattr(star_schema, "hashed_key", lambda columns: F.pmod(F.xxhash64(*columns), F.lit(4)))
+    before = {name: set() for name in DIMENSIONS}
+    for people in (["A", "B", "C"] * 5, ["A", "B", "C", "X", "Y", "Z"] * 5):
+        rows = admissions(spark, people)
+        star = load_star_schema(rows, scratch + "/star")
+        joined = star.joined()
+        assert_rows_match(joined.drop(*KEYS).collect(), rows.select(*[c for c in joined.columns if c not in KEYS]).collect())
+        after = {name: {tuple(r) for r in d.collect()} for name, d in star.dimensions.items()}
+        assert all(before[name] <= after[name] and len({r[0] for r in after[name]}) == len(after[name]) for name in after)
+        before = after
+
+
+def test_admissions_get_their_keys_without_a_shuffle(spark, scratch):
+    rows = admissions(spark, ["A", "B"] * 5).localCheckpoint()
+    dimension = star_schema.extend_dimension(rows, scratch + "/dim", "patient_key", DIMENSIONS["patient"])
+    keyed = star_schema.with_key(rows, dimension, "patient_key", DIMENSIONS["patient"])
+    assert "Exchange" not in keyed._jdf.queryExecution().toString() and keyed.where("patient_key is null").isEmpty()
+
+
 def released_by_hand(rows, patients):
     """Releases rows step by step, counting names among those left over."""
     left = [(r.age_group, r.gender, r.admission_date.year, r.admission_date.month, r.hospital_name, r) for r in rows]

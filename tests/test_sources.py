@@ -68,6 +68,14 @@ def test_preview_whole_rows_of_a_light_load(spark, scratch):
     assert len(rows) == 5 and len(rows[0]) == len(table.columns)
 
 
+def test_compressed_csv_reads_back_the_same(spark, scratch):
+    rows = spark.createDataFrame([(i, f'a "line",\nand another {i % 3}') for i in range(500)], "id int, text string")
+    write_csv(rows, scratch + "/csv", compression="gzip")
+    back = read_csv(spark, scratch + "/csv", schema=rows.schema, multi_line=True)
+    assert all(name.endswith(".csv.gz") for name in back.inputFiles())
+    assert_rows_match(back.collect(), rows.collect())
+
+
 def test_compaction_sizes_files_by_bytes(spark, scratch, monkeypatch):
     for name, size in (("TARGET", 40_000), ("SMALL", 10_000), ("MOST", 80_000)):
         monkeypatch.setattr(compaction, name, size)

@@ -89,6 +89,26 @@ def test_compaction_sizes_files_by_bytes(spark, scratch, monkeypatch):
     assert 4 < report["many"].files_after < 20 and report["few"].files_after == report[None].files_after == 1
 
 
+def test_files_of_even_sizes_are_joined_without_dealing_out_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(compaction, "_rewrite", lambda *_: pytest.fail("rows were dealt out"))
+    for name, size in (("TARGET", 40_000), ("SMALL", 10_000), ("MOST", 80_000)):
+        monkeypatch.setattr(compaction, name, size)
+    rows = spark.range(6000).selectExpr("sha2(string(id), 256) as text", "if(id % 6 = 0, null, 'a') as part")
+    publish(rows.repartition(24), scratch + "/t", ["part"])
+    small = {"spark.sql.files.maxPartitionBytes": "40000", "spark.sql.files.openCostInBytes": "1000"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        report = {r.part: r for r in compaction.compact(spark, scratch + "/t", rows.schema, "part").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {p: (r.row_count, r.files_before) for p, r in report.items()} == {None: (1000, 24), "a": (5000, 24)}
+    assert 4 < report["a"].files_after < 20
+    assert_rows_match(read_published(spark, scratch + "/t", rows.schema).collect(), rows.collect())
+
+
 def test_a_stopped_compaction_changes_nothing(spark, scratch, monkeypatch):
     rows = spark.range(50).selectExpr("id", "id % 2 as part")
     publish(rows.repartition(9), scratch + "/t", ["part"])

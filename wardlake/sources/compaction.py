@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,8 @@ from wardlake.sources.versions import current_folder, switch_to, write_result
 MB = 1 << 20
 # Bytes of a well-sized file, the bytes below which a partition has one file at most, and those that no file exceeds.
 TARGET, SMALL, MOST = 128 * MB, 32 * MB, 256 * MB
+# Each partition value that is joined file by file makes the plan longer.
+JOINED_VALUES = 50
 
 
 def file_sizes(spark: SparkSession, folder: str, partition: str) -> DataFrame:
@@ -22,6 +26,17 @@ def file_sizes(spark: SparkSession, folder: str, partition: str) -> DataFrame:
     )
 
 
+def _join_files(spark: SparkSession, path: str, folder: str, sizes: list, schema: T.StructType, partition: str) -> str:
+    """Write the rows in ``folder`` anew without a shuffle: each task reads some files of one partition value and writes them
+    as one. Sizes come out even only if Spark can read the files in even lots."""
+    rows = spark.read.schema(schema).parquet(folder)
+    joined = [
+        rows.where(F.col(partition).eqNullSafe(F.lit(row[partition]))).coalesce(max(1, round(row.bytes / TARGET)))
+        for row in sizes
+    ]
+    return write_result(reduce(DataFrame.unionByName, joined), path, [partition])
+
+
 def _rewrite(spark: SparkSession, path: str, folder: str, sizes: list, schema: T.StructType, partition: str) -> str:
     """Write the rows in ``folder`` anew, with as many files per partition value as its bytes call for. Each file is one
     task's. Rows are dealt by where they lie, so even equal rows spread evenly, and a repeated task gets the same ones."""
@@ -40,14 +55,16 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, partition: str
     """Rewrite the published table at ``path``, partitioned by ``partition``, in few well-sized files.
 
     The new files become the table's in one step once all of them are written; a run that stops before changes nothing.
-    Tiny files say little about the size of their rows together, so if the first rewrite misses the sizes, a second one
-    goes by the bytes that it took. Returns ``row_count``, ``files_before`` and ``files_after`` per partition value.
+    Files are joined as they are where that will do. Tiny files say little about the size of their rows together, so if the
+    first attempt misses the sizes, a second one deals the rows out by the bytes that it took. Returns ``row_count``, ``files_before`` and ``files_after`` per partition value.
     """
     source = current_folder(spark, path)
     before = file_sizes(spark, source, partition)
     sizes = before.collect()
     if sizes:
-        folder = _rewrite(spark, path, source, sizes, schema, partition)
+        large = any(row.bytes > 2 * TARGET for row in sizes)  # else Spark would join all files in one task
+        first = _join_files if large and len(sizes) <= JOINED_VALUES else _rewrite
+        folder = first(spark, path, source, sizes, schema, partition)
         sizes = file_sizes(spark, f"{path}/{folder}", partition).collect()
         if any(row.largest > MOST or (row.files > 1 and row.small > 1) for row in sizes):
             folder = _rewrite(spark, path, source, sizes, schema, partition)

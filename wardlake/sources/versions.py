@@ -21,10 +21,11 @@ from wardlake.sources.files import read_table
 _MARKER = "published_ns long, folder string"
 
 
-def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new result at ``path``, unseen until :func:`switch_to` its folder."""
+def write_result(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_rows: int = 0) -> str:
+    """Write ``df`` as a new result at ``path``, unseen until :func:`switch_to` its folder. No file gets more than
+    ``file_rows`` rows, if given."""
     folder = f"results/{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    df.write.option("maxRecordsPerFile", file_rows).partitionBy(*partition_by).parquet(f"{path}/{folder}")
     return folder
 
 

@@ -67,6 +67,26 @@ def test_ingest_dedups_across_batches_and_restarts(spark, scratch):
         (dt.date(2019, 1, 1), 2), (dt.date(2024, 1, 5), 5)]
 
 
+def test_ingest_keeps_its_state_on_disk_and_resumes_older_checkpoints(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    src = scratch + "/landing"
+    _deliver(spark, [raw_row(name="A"), raw_row(name="B")], src + "/part1")
+    spark.conf.set(provider, heap)
+    try:
+        ingest_admissions(spark, src + "/*", scratch + "/old", scratch + "/old-ckpt")
+    finally:
+        spark.conf.unset(provider)
+    ingest_admissions(spark, src + "/*", scratch + "/new", scratch + "/new-ckpt")
+    assert spark.conf.get(provider, None) is None
+    _deliver(spark, [raw_row(name="a"), raw_row(name="C")], src + "/part2")
+    for sink, store in (("old", "HDFSBacked"), ("new", "RocksDB")):
+        got = ingest_admissions(spark, src + "/*", f"{scratch}/{sink}", f"{scratch}/{sink}-ckpt")
+        assert sorted(r.patient_name for r in got.collect()) == ["A", "B", "C"]
+        offsets = spark.read.text(f"{scratch}/{sink}-ckpt/offsets")
+        assert offsets.where(F.col("value").contains(store + "StateStoreProvider")).count() == 2
+
+
 def _payload_rows(spark, rows):
     return spark.createDataFrame(rows, DISEASE_PAYLOADS)
 

@@ -3,7 +3,7 @@
 The stream applies the full profile with the date pattern fixed (a stream cannot probe data that has not
 arrived). Duplicates are removed across the whole stream: each row's identity after name cleaning is a
 SHA-256 digest of its canonical JSON, and the streaming deduplication state keeps one 32-byte key per
-distinct row, not the rows themselves. The row rules run before the state, so rows the profile rejects never
+distinct row, not the rows themselves, on disk. The row rules run before the state, so rows the profile rejects never
 enter it. The file sink commits each batch exactly once.
 """
 
@@ -34,7 +34,7 @@ from wardlake.schemas import (
 )
 from wardlake.sources.files import read_table
 from wardlake.sources.versions import read_published
-from wardlake.streaming.common import publish_each_batch, read_parquet_stream, run_available
+from wardlake.streaming.common import publish_each_batch, read_parquet_stream, run_available, state_on_disk
 
 
 def row_digest(df: DataFrame) -> Column:
@@ -88,7 +88,7 @@ def ingest_admissions(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    run_available(writer)
+    run_available(writer, state_on_disk(spark))
     return read_table(spark, silver_path, SILVER)
 
 
